@@ -305,3 +305,23 @@ def approx_unique_contributors(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_deal_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return estimates.approx_deal_size_quantiles(_star(spark, root).stg_opportunity)
+
+
+# -- streams ---------------------------------------------------------------------------
+
+def time_entry_stream_totals(spark: SparkSession, root: str) -> DataFrame:
+    from closeloop.streaming import time_entries
+
+    return time_entries.time_entry_stream_totals(spark, root)
+
+
+def workspace_daily_hours_stream(spark: SparkSession, root: str) -> DataFrame:
+    from closeloop.streaming import time_entries
+
+    return time_entries.workspace_daily_hours_stream(spark, root)
+
+
+def deal_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
+    from closeloop.streaming import deals
+
+    return deals.deal_stream_upsert(spark, root)

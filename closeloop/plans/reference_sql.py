@@ -20,8 +20,8 @@ _SCALE = 100000000  # operands are scaled by 10^8 to integers before dividing
 def _ratio(n: str, d: str, places: int, factor: int = 1, out: str = "decimal") -> str:
     """SQL for ``factor * n / d`` rounded half away from zero; NULL when d is
     NULL or zero. ``out`` is 'decimal' (DECIMAL(38, places)) or 'double'."""
-    ni = f"CAST(({n}) * {_SCALE} AS HUGEINT)"
-    di = f"CAST(({d}) * {_SCALE} AS HUGEINT)"
+    ni = f"CAST(CAST(({n}) AS DECIMAL(38,8)) * {_SCALE} AS HUGEINT)"
+    di = f"CAST(CAST(({d}) AS DECIMAL(38,8)) * {_SCALE} AS HUGEINT)"
     q = f"((2 * abs({ni}) * {factor * 10**places} + abs({di})) // (2 * abs({di})))"
     signed = f"(CASE WHEN ({ni} < 0) <> ({di} < 0) THEN -{q} ELSE {q} END)"
     if out == "double":
