@@ -325,3 +325,17 @@ def deal_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
     from closeloop.streaming import deals
 
     return deals.deal_stream_upsert(spark, root)
+
+
+# -- builds ------------------------------------------------------------------------------
+
+def star_refresh(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
+    from closeloop.plans import refresh
+
+    return refresh.star_refresh(spark, root, as_of)
+
+
+def star_incremental_refresh(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
+    from closeloop.plans import refresh
+
+    return refresh.star_incremental_refresh(spark, root, as_of)
