@@ -339,3 +339,11 @@ def star_incremental_refresh(spark: SparkSession, root: str, as_of: AsOf = None)
     from closeloop.plans import refresh
 
     return refresh.star_incremental_refresh(spark, root, as_of)
+
+
+# -- scoring ------------------------------------------------------------------------------
+
+def deal_win_scoring(spark: SparkSession, root: str) -> DataFrame:
+    from closeloop.plans import scoring
+
+    return scoring.deal_win_scoring(spark, root)
