@@ -74,17 +74,18 @@ def cross_system_link_audit(star: Star) -> DataFrame:
         .otherwise(F.lit("unmatched"))
     )
     classified = j.select(outcome.alias("outcome"), "link")
-    per_outcome = classified.groupBy("outcome").agg(F.count(F.lit(1)).alias("workspaces"))
-    multi = (
-        classified.where(F.col("outcome") == "matched")
-        .groupBy("link").agg(F.count(F.lit(1)).alias("_n"))
-        .agg(count_where(F.col("_n") >= 2).alias("_multi"))
-        .select(F.lit("matched").alias("outcome"), "_multi")
+    # One shuffle on (outcome, link) with map-side partial counts, so a hot
+    # link value (or the many workspaces with no link) never piles up in one
+    # task; the per-outcome fold then runs over the pre-counted groups.
+    per_link = classified.groupBy("outcome", "link").agg(F.count(F.lit(1)).alias("_n"))
+    per_outcome = per_link.groupBy("outcome").agg(
+        F.sum("_n").alias("workspaces"),
+        count_where((F.col("outcome") == "matched") & (F.col("_n") >= 2)).alias("_multi"),
     )
     names = spark.createDataFrame(
         [("no_link", 0), ("matched", 1), ("short_id", 2), ("unmatched", 3)], "outcome string, _o int"
     )
-    out = names.join(per_outcome, "outcome", "left").join(multi, "outcome", "left")
+    out = names.join(per_outcome, "outcome", "left")
     return out.orderBy("_o").select(
         "outcome",
         F.coalesce("workspaces", F.lit(0)).cast("bigint").alias("workspaces"),
