@@ -90,3 +90,43 @@ def dsum(x: Column | str, where: Column | None = None) -> Column:
 def count_where(cond: Column) -> Column:
     """Aggregate: rows where ``cond`` is true (NULL counts as false)."""
     return F.count(F.when(cond, F.lit(1)))
+
+
+# -- exact sums of rounded hours from whole minutes ---------------------------
+#
+# An entry of m whole minutes counts round(m / 60, 6) hours, that is
+# round(50000 * m / 3) micro-hours. As 50000 * m leaves the remainder 2m mod 3,
+# the rounded value is exactly (50000 * m + fix) / 3, where fix is +1 when
+# |m| mod 3 is 1, -1 when it is 2, and 0 otherwise (negated for negative m,
+# since halves round away from zero). A sum of rounded hours (or of rounded
+# hours times a rate in cents) is therefore exact from two integer sums,
+# sum(m) and sum(fix), which aggregate as plain longs. ANSI arithmetic raises
+# rather than wraps if a sum ever leaves the long range.
+
+def hour_rounding_fix(minutes: Column | str) -> Column:
+    """Per entry: the fix term of its rounded hours (see above); NULL with minutes."""
+    m = _c(minutes)
+    r = F.abs(m) % F.lit(3)
+    fix = F.when(r == 1, F.lit(1)).when(r == 2, F.lit(-1)).otherwise(F.lit(0))
+    return F.when(m < 0, -fix).when(m.isNotNull(), fix)
+
+
+def _from_minute_sums(sum_m: Column | str, sum_fix: Column | str, denominator: int, places: int) -> Column:
+    thirds = _c(sum_m).cast("decimal(30,0)") * F.lit(Decimal(50000)) + _c(sum_fix).cast("decimal(30,0)")
+    # The quotient is exact: it has at most ``places`` decimals, and the
+    # division keeps 8.
+    exact = thirds.cast("decimal(30,0)") / F.lit(Decimal(denominator))
+    return exact.cast(f"decimal(38,{places})")
+
+
+def hours_from_minute_sums(sum_m: Column | str, sum_fix: Column | str) -> Column:
+    """Aggregate result: the exact sum of rounded hours, ``decimal(38,6)``,
+    from the sums of minutes and of their fix terms."""
+    return _from_minute_sums(sum_m, sum_fix, 3_000_000, 6)
+
+
+def dollars_from_minute_cent_sums(sum_m_cents: Column | str, sum_fix_cents: Column | str) -> Column:
+    """Aggregate result: the exact sum of rounded hours times a rate in cents,
+    in dollars, ``decimal(38,8)``, from sum(minutes * cents) and
+    sum(fix * cents)."""
+    return _from_minute_sums(sum_m_cents, sum_fix_cents, 300_000_000, 8)

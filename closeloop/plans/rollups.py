@@ -43,8 +43,9 @@ def deal_line_rollup(lines: DataFrame, products: DataFrame) -> DataFrame:
     per_product = (
         lines.groupBy("opportunity_id", "product_id")
         .agg(
+            # Line ids are unique and never NULL in the source table, so the
+            # group's row count is also its count of distinct line ids.
             F.count(F.lit(1)).alias("n"),
-            F.count_distinct("line_item_id").alias("n_ids"),
             F.sum(tp).alias("s_tp"),
             F.sum("quantity").alias("s_q"),
             F.sum("unit_price").alias("s_up"),
@@ -54,9 +55,12 @@ def deal_line_rollup(lines: DataFrame, products: DataFrame) -> DataFrame:
             F.max(tp).alias("max_tp"),
             F.min(tp).alias("min_tp"),
             F.min(line_rank).alias("rank"),
-            F.min_by(tp, line_rank).alias("first_tp"),
         )
-        .withColumn("w", F.when(F.col("product_id").isNull(), F.lit(1)).otherwise(F.col("n")))
+        .withColumns({
+            "w": F.when(F.col("product_id").isNull(), F.lit(1)).otherwise(F.col("n")),
+            # The first line's price is read back from its rank.
+            "first_tp": F.when(F.col("rank")["has_price"], -F.col("rank")["neg_price"]),
+        })
     )
     prod = products.select(
         F.col("product_id").alias("_pid"), "product_name", "product_family"
@@ -74,7 +78,7 @@ def deal_line_rollup(lines: DataFrame, products: DataFrame) -> DataFrame:
     )
     families = F.collect_set("product_family")
     agg = enriched.groupBy("opportunity_id").agg(
-        F.sum("n_ids").alias("line_item_count"),
+        F.sum("n").alias("line_item_count"),
         F.count("product_id").alias("unique_products"),
         F.size(families).cast("bigint").alias("unique_product_families"),
         F.sum(w * F.col("s_tp")).alias("_w_tp"),
@@ -139,30 +143,51 @@ def workspace_time_totals(entries: DataFrame) -> DataFrame:
     """Per workspace: counts, hours, money, per-entry rate means and dates.
 
     Every live row counts (a row delivered twice counts twice in sums); the
-    entry count is of distinct ids. The three distinct counts are planned by
-    Catalyst as one expand-and-aggregate keyed by (workspace, value), which
-    spreads even the hottest workspace across many tasks.
+    entry count is of distinct ids.
+
+    The sums, means and dates are one hash aggregation, combined map-side,
+    so each task ships one row per workspace. The three distinct counts are a
+    second aggregation over the four narrow key columns only, which Catalyst
+    expands and shuffles by (workspace, value): even the hottest workspace is
+    spread across many tasks. Both results come out hash-partitioned by
+    workspace, so joining them adds no shuffle. (Source rows always carry a
+    workspace id.)
     """
-    hours = F.col("time_in_hours")
     billable = F.col("is_billable")
-    b_hours = F.sum(F.when(billable, hours).otherwise(F.lit(0)))
-    nb_hours = F.sum(F.when(~billable, hours).otherwise(F.lit(0)))
-    agg = entries.groupBy("workspace_id").agg(
+    m, fix = F.col("minutes"), F.col("hour_fix")
+    rate, cost_rate = F.col("rate_cents"), F.col("cost_rate_cents")
+
+    def where(cond, x):
+        return F.when(cond, x).otherwise(F.lit(0))
+
+    distinct = entries.groupBy("workspace_id").agg(
         F.count_distinct("time_entry_id").alias("total_time_entries"),
         F.count_distinct("user_id").alias("unique_contributors"),
         F.count_distinct("date_performed").alias("days_worked"),
-        F.sum(hours).alias("_h"),
-        b_hours.alias("_bh"),
-        nb_hours.alias("_nbh"),
-        F.sum("revenue_dollars").alias("_rev"),
-        F.sum("cost_dollars").alias("_cost"),
-        F.sum(F.when(billable, F.col("rate_dollars"))).alias("_s_rate"),
-        F.count(F.when(billable, F.col("rate_dollars"))).alias("_c_rate"),
-        F.sum("cost_rate_dollars").alias("_s_cost_rate"),
-        F.count("cost_rate_dollars").alias("_c_cost_rate"),
+    )
+    # Integer sums only; exact hours and dollars are formed once per group.
+    sums = entries.groupBy(F.col("workspace_id").alias("_ws")).agg(
+        F.sum(m).alias("_m"), F.sum(fix).alias("_f"),
+        F.sum(where(billable, m)).alias("_bm"), F.sum(where(billable, fix)).alias("_bf"),
+        F.sum(where(~billable, m)).alias("_nbm"), F.sum(where(~billable, fix)).alias("_nbf"),
+        F.sum(m * rate).alias("_mr"), F.sum(fix * rate).alias("_fr"),
+        F.sum(m * cost_rate).alias("_mc"), F.sum(fix * cost_rate).alias("_fc"),
+        F.sum(F.when(billable, rate)).alias("_s_rate"),
+        F.count(F.when(billable, rate)).alias("_c_rate"),
+        F.sum(cost_rate).alias("_s_cost_rate"),
+        F.count(cost_rate).alias("_c_cost_rate"),
         F.min("date_performed").alias("first_time_entry_date"),
         F.max("date_performed").alias("last_time_entry_date"),
+    ).select(
+        "_ws", "_s_rate", "_c_rate", "_s_cost_rate", "_c_cost_rate",
+        "first_time_entry_date", "last_time_entry_date",
+        N.hours_from_minute_sums("_m", "_f").alias("_h"),
+        N.hours_from_minute_sums("_bm", "_bf").alias("_bh"),
+        N.hours_from_minute_sums("_nbm", "_nbf").alias("_nbh"),
+        N.dollars_from_minute_cent_sums("_mr", "_fr").alias("_rev"),
+        N.dollars_from_minute_cent_sums("_mc", "_fc").alias("_cost"),
     )
+    agg = distinct.join(sums, distinct["workspace_id"] == sums["_ws"], "inner")
     return agg.select(
         "workspace_id",
         "total_time_entries",
@@ -174,8 +199,9 @@ def workspace_time_totals(entries: DataFrame) -> DataFrame:
         rounded("_rev", 2).alias("total_revenue"),
         rounded("_cost", 2).alias("total_cost"),
         rounded(F.col("_rev") - F.col("_cost"), 2).alias("gross_margin"),
-        N.ratio("_s_rate", "_c_rate", 2).alias("avg_bill_rate"),
-        N.ratio("_s_cost_rate", "_c_cost_rate", 2).alias("avg_cost_rate"),
+        # Rates are summed in cents: mean dollars = cents / (100 * count).
+        N.ratio("_s_rate", F.col("_c_rate") * F.lit(100), 2).alias("avg_bill_rate"),
+        N.ratio("_s_cost_rate", F.col("_c_cost_rate") * F.lit(100), 2).alias("avg_cost_rate"),
         N.ratio("_bh", "_h", 2, factor=100).alias("billability_pct"),
         "first_time_entry_date",
         "last_time_entry_date",
@@ -187,8 +213,8 @@ def workspace_top_contributor(entries: DataFrame, psa_users: DataFrame) -> DataF
     """Per workspace: the user with the most summed hours (ties to the smaller
     id). Any entry without a user makes the lead unknown (all NULL)."""
     per_user = entries.groupBy("workspace_id", "user_id").agg(
-        F.sum("time_in_hours").alias("user_hours")
-    )
+        F.sum("minutes").alias("_m"), F.sum("hour_fix").alias("_f"),
+    ).select("workspace_id", "user_id", N.hours_from_minute_sums("_m", "_f").alias("user_hours"))
     # Most hours first, ties to the smaller user id.
     order = F.struct((-F.col("user_hours")).alias("neg_hours"), F.col("user_id"))
     lead = per_user.groupBy("workspace_id").agg(
@@ -297,11 +323,17 @@ def product_sales_stats(lines: DataFrame) -> DataFrame:
 
 
 def user_utilization(entries: DataFrame) -> DataFrame:
-    hours = F.col("time_in_hours")
+    billable = F.col("is_billable")
+    m, fix = F.col("minutes"), F.col("hour_fix")
     agg = entries.groupBy("user_id").agg(
-        F.sum(hours).cast("decimal(38,6)").alias("total_hours"),
-        F.sum(F.when(F.col("is_billable"), hours).otherwise(F.lit(0))).cast("decimal(38,6)").alias("billable_hours"),
+        F.sum(m).alias("_m"), F.sum(fix).alias("_f"),
+        F.sum(F.when(billable, m).otherwise(F.lit(0))).alias("_bm"),
+        F.sum(F.when(billable, fix).otherwise(F.lit(0))).alias("_bf"),
         F.count_distinct("workspace_id").alias("active_projects"),
+    ).select(
+        "user_id", "active_projects",
+        N.hours_from_minute_sums("_m", "_f").alias("total_hours"),
+        N.hours_from_minute_sums("_bm", "_bf").alias("billable_hours"),
     )
     return agg.select(
         "user_id", "total_hours", "billable_hours", "active_projects",

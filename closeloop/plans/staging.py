@@ -136,6 +136,23 @@ def stg_time_entry(time_entry: DataFrame) -> DataFrame:
     )
 
 
+def time_entry_measures(time_entry: DataFrame) -> DataFrame:
+    """Live time entries with integer measures for the time rollups: whole
+    minutes with their hour-rounding fix term, and rates in cents. Rollups sum
+    these as longs and convert once per group, giving the same exact totals
+    as summing the staged decimal hours and dollars at a fraction of the cost."""
+    m = F.col("time_in_minutes")
+    return live(time_entry, "_fivetran_deleted").select(
+        F.col("id").alias("time_entry_id"),
+        "workspace_id", "user_id", "date_performed",
+        F.col("billable").alias("is_billable"),
+        m.alias("minutes"),
+        N.hour_rounding_fix(m).alias("hour_fix"),
+        F.col("rate_in_cents").alias("rate_cents"),
+        F.col("cost_rate_in_cents").alias("cost_rate_cents"),
+    )
+
+
 def stg_story(story: DataFrame) -> DataFrame:
     # Tasks keep their delete flag unapplied: deleted tasks still count.
     return story.select(

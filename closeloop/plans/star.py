@@ -68,6 +68,10 @@ class Star:
     def stg_time_entry(self) -> DataFrame:
         return staging.stg_time_entry(self.raw.table("psa_time_entry"))
 
+    @cached_property
+    def time_entry_measures(self) -> DataFrame:
+        return staging.time_entry_measures(self.raw.table("psa_time_entry"))
+
     @cached_property
     def stg_story(self) -> DataFrame:
         return staging.stg_story(self.raw.table("psa_story"))
@@ -91,11 +95,11 @@ class Star:
 
     @cached_property
     def workspace_time_totals(self) -> DataFrame:
-        return rollups.workspace_time_totals(self.stg_time_entry)
+        return rollups.workspace_time_totals(self.time_entry_measures)
 
     @cached_property
     def workspace_top_contributor(self) -> DataFrame:
-        return rollups.workspace_top_contributor(self.stg_time_entry, self.stg_psa_user)
+        return rollups.workspace_top_contributor(self.time_entry_measures, self.stg_psa_user)
 
     @cached_property
     def story_summary(self) -> DataFrame:
@@ -111,7 +115,7 @@ class Star:
 
     @cached_property
     def user_utilization(self) -> DataFrame:
-        return rollups.user_utilization(self.stg_time_entry)
+        return rollups.user_utilization(self.time_entry_measures)
 
     @cached_property
     def user_identity_match(self) -> DataFrame:

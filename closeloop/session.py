@@ -8,8 +8,11 @@ from pyspark.sql import SparkSession
 
 # Settings every closeloop job relies on: adaptive execution re-plans joins
 # and splits skewed partitions at run time; the session time zone is fixed
-# so dates never shift between machines.
+# so dates never shift between machines. Python call-site capture for
+# DataFrame errors is off: it walks the Python stack on every Column call,
+# which makes building a plan of a few thousand expressions take seconds.
 DEFAULT_CONF = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -6,6 +6,8 @@ from fractions import Fraction
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from pyspark.sql import functions as F
+
 from closeloop.functions import numeric as N
 
 
@@ -46,3 +48,28 @@ def test_unit_conversions(spark):
     assert tuple(got[1]) == (Decimal("1.500000"), Decimal("123.45"))
     assert tuple(got[2]) == (None, None)
     assert tuple(got[3]) == (Decimal("-0.116667"), Decimal("-0.01"))
+
+
+minutes = st.one_of(st.none(), st.integers(min_value=-10**7, max_value=10**7))
+cents = st.one_of(st.none(), st.integers(min_value=-10**7, max_value=10**7))
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(st.tuples(minutes, cents), min_size=1, max_size=60))
+def test_minute_sums_equal_sums_of_rounded_hours(spark, rows):
+    """Hours and priced hours summed from integer minutes and fix terms equal
+    the sums of per-entry rounded decimal hours (and hours times dollars)."""
+    df = spark.createDataFrame(rows, "m long, c long").select(
+        "m", "c", N.hour_rounding_fix("m").alias("fix"),
+        N.minutes_to_hours("m").alias("h"), N.cents_to_dollars("c").alias("d"),
+    )
+    got = df.agg(
+        N.hours_from_minute_sums(F.sum("m"), F.sum("fix")).alias("hours"),
+        N.dollars_from_minute_cent_sums(F.sum(F.col("m") * F.col("c")),
+                                        F.sum(F.col("fix") * F.col("c"))).alias("money"),
+    ).first()
+    hours = [round_fraction(Fraction(m, 60), 6) for m, _ in rows if m is not None]
+    money = [h * Decimal(c).scaleb(-2) for (m, c), h in
+             zip([r for r in rows if r[0] is not None], hours) if c is not None]
+    assert got["hours"] == (sum(hours) if hours else None)
+    assert got["money"] == (sum(money) if money else None)
