@@ -33,14 +33,14 @@ def stg_account(account: DataFrame) -> DataFrame:
 
 def stg_opportunity(opportunity: DataFrame, record_type: DataFrame,
                     record_type_name: str = BOOKING_RECORD_TYPE) -> DataFrame:
-    # The record-type table is a fixed handful of rows, so broadcasting it is
-    # always safe and keeps the (large) deal scan free of a shuffle.
-    types = F.broadcast(
-        record_type.where(F.col("name") == record_type_name).select(
-            F.col("id").alias("_rt_id"),
-            F.col("name").alias("record_type_name"),
-            F.col("sobject_type").alias("record_type_object"),
-        )
+    # Record types are CRM configuration, normally a few rows: Spark
+    # broadcasts them when their measured size (file size, then the runtime
+    # size under adaptive execution) is below the broadcast threshold, which
+    # keeps the large deal scan free of a shuffle; a larger table sort-merges.
+    types = record_type.where(F.col("name") == record_type_name).select(
+        F.col("id").alias("_rt_id"),
+        F.col("name").alias("record_type_name"),
+        F.col("sobject_type").alias("record_type_object"),
     )
     deals = live(opportunity, "is_deleted")
     return deals.join(types, deals["record_type_id"] == types["_rt_id"], "inner").select(
