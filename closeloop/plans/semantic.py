@@ -335,31 +335,42 @@ class SemanticModel:
 
     def relationship_integrity(self) -> DataFrame:
         """Matched, unmatched and NULL keys per declared relationship, and
-        dimension keys that occur more than once."""
-        fact = self.star.fact_deal_delivery
-        parts = []
-        for rel, (fact_key, table, dim_key) in RELATIONSHIPS.items():
-            keys = (
-                self.table_df(table).where(F.col(dim_key).isNotNull())
-                .groupBy(F.col(dim_key).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
-            )
-            # Pre-aggregate fact keys, then one full join of distinct keys:
-            # every count (including duplicate dimension keys) comes out of a
-            # single aggregation over the joined key sets.
-            f = fact.groupBy(F.col(fact_key).alias("_fk")).agg(F.count(F.lit(1)).alias("_m"))
-            j = f.join(keys, f["_fk"] == keys["_k"], "full")
-            m = F.coalesce(F.col("_m"), F.lit(0))
-            counts = j.agg(
-                F.sum(m).alias("fact_rows"),
-                F.sum(F.when(F.col("_fk").isNull(), m).otherwise(0)).alias("null_keys"),
-                F.sum(F.when(F.col("_fk").isNotNull() & F.col("_k").isNotNull(), m).otherwise(0)).alias("matched_rows"),
-                F.sum(F.when(F.col("_fk").isNotNull() & F.col("_k").isNull(), m).otherwise(0)).alias("unmatched_rows"),
-                N.count_where(F.col("_n") > 1).alias("duplicate_dim_keys"),
-            )
-            parts.append(counts.select(F.lit(rel).alias("relationship"), "*"))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
+        dimension keys that occur more than once.
+
+        The fact is computed once: its four foreign keys are stacked into
+        (relationship, key) rows and counted per key, map-side first, so a hot
+        key (one customer on a third of all deals) is pre-counted per task.
+        The dimension keys are counted the same way, and one full join of the
+        two key sets on (relationship, key) yields every count in a single
+        aggregation. Keys compare as strings (the project key is a number)."""
+        rels = list(RELATIONSHIPS.items())
+        pairs = ", ".join(f"'{rel}', CAST({fact_key} AS STRING)" for rel, (fact_key, _, _) in rels)
+        f = (
+            self.star.fact_deal_delivery.selectExpr(f"stack({len(rels)}, {pairs}) AS (_rel, _fk)")
+            .groupBy("_rel", "_fk").agg(F.count(F.lit(1)).alias("_m"))
+        )
+        dim_keys = [
+            self.table_df(table).where(F.col(dim_key).isNotNull())
+            .select(F.lit(rel).alias("_drel"), F.col(dim_key).cast("string").alias("_k"))
+            for rel, (_, table, dim_key) in rels
+        ]
+        keys = dim_keys[0]
+        for d in dim_keys[1:]:
+            keys = keys.unionByName(d)
+        keys = keys.groupBy("_drel", "_k").agg(F.count(F.lit(1)).alias("_n"))
+        j = f.join(keys, (f["_rel"] == keys["_drel"]) & (f["_fk"] == keys["_k"]), "full")
+        m = F.coalesce(F.col("_m"), F.lit(0))
+        has_fact_key = F.col("_rel").isNotNull() & F.col("_fk").isNotNull()
+        counts = j.groupBy(F.coalesce("_rel", "_drel").alias("relationship")).agg(
+            F.sum(m).alias("fact_rows"),
+            F.sum(F.when(F.col("_rel").isNotNull() & F.col("_fk").isNull(), m).otherwise(0)).alias("null_keys"),
+            F.sum(F.when(has_fact_key & F.col("_k").isNotNull(), m).otherwise(0)).alias("matched_rows"),
+            F.sum(F.when(has_fact_key & F.col("_k").isNull(), m).otherwise(0)).alias("unmatched_rows"),
+            N.count_where(F.col("_n") > 1).alias("duplicate_dim_keys"),
+        )
+        # Every relationship gets a row, even with no fact rows and no keys.
+        names = self.star.spark.createDataFrame([(rel,) for rel, _ in rels], "relationship string")
+        out = names.join(counts, "relationship", "left")
         return out.select(
             "relationship",
             *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in
