@@ -61,17 +61,14 @@ def dim_product(products: DataFrame, stats: DataFrame) -> DataFrame:
     )
 
 
-def workspace_rollups(workspaces: DataFrame, time_totals: DataFrame,
-                      lead: DataFrame, stories: DataFrame) -> DataFrame:
-    """Live workspaces with their time, lead and task rollups (all keyed by
-    workspace_id, so the three joins share one partitioning)."""
-    t = time_totals.withColumnRenamed("workspace_id", "_t_ws")
-    ld = lead.withColumnRenamed("workspace_id", "_l_ws")
+def workspace_rollups(workspaces: DataFrame, time_with_lead: DataFrame, stories: DataFrame) -> DataFrame:
+    """Live workspaces with their time totals, lead and task rollups (both
+    keyed by workspace_id, so the two joins share one partitioning)."""
+    t = time_with_lead.drop("lead_user_id").withColumnRenamed("workspace_id", "_t_ws")
     s = stories.withColumnRenamed("workspace_id", "_s_ws")
     out = workspaces.join(t, workspaces["workspace_id"] == t["_t_ws"], "left")
-    out = out.join(ld, out["workspace_id"] == ld["_l_ws"], "left")
     out = out.join(s, out["workspace_id"] == s["_s_ws"], "left")
-    return out.drop("_t_ws", "_l_ws", "_s_ws")
+    return out.drop("_t_ws", "_s_ws")
 
 
 def project_health(workspaces_with_time: DataFrame, as_of: dt.date) -> DataFrame:

@@ -139,19 +139,33 @@ def primary_product(lines: DataFrame, products: DataFrame) -> DataFrame:
 # Workspace time
 # ---------------------------------------------------------------------------
 
-def workspace_time_totals(entries: DataFrame) -> DataFrame:
-    """Per workspace: counts, hours, money, per-entry rate means and dates.
+TIME_TOTAL_COLUMNS = [
+    "workspace_id", "total_time_entries", "unique_contributors", "days_worked",
+    "total_hours", "billable_hours", "non_billable_hours", "total_revenue", "total_cost",
+    "gross_margin", "avg_bill_rate", "avg_cost_rate", "billability_pct",
+    "first_time_entry_date", "last_time_entry_date", "span_days",
+]
+
+
+def workspace_time_rollup(entries: DataFrame) -> DataFrame:
+    """Per workspace: counts, hours, money, per-entry rate means and dates,
+    plus the project lead (``lead_user_id``, ``top_contributor_hours``).
 
     Every live row counts (a row delivered twice counts twice in sums); the
-    entry count is of distinct ids.
-
-    The sums, means and dates are one hash aggregation, combined map-side,
-    so each task ships one row per workspace. The three distinct counts are a
-    second aggregation over the four narrow key columns only, which Catalyst
-    expands and shuffles by (workspace, value): even the hottest workspace is
-    spread across many tasks. Both results come out hash-partitioned by
-    workspace, so joining them adds no shuffle. (Source rows always carry a
-    workspace id.)
+    entry count is of distinct ids. The lead is the user with the most summed
+    hours, ties to the smaller id; any entry without a user makes the lead
+    unknown (NULL).
+
+    Two reads of the time entries, both aggregated map-side before any
+    shuffle, so even the hottest workspace is pre-reduced in every task:
+
+    - integer sums per (workspace, user), which then fold per workspace into
+      the totals, the number of distinct users and the lead, all at once;
+    - distinct entry ids and days per workspace, over those narrow columns
+      only, which Catalyst expands and shuffles by (workspace, value).
+
+    Both come out hash-partitioned by workspace, so joining them adds no
+    shuffle. (Source rows always carry a workspace id.)
     """
     billable = F.col("is_billable")
     m, fix = F.col("minutes"), F.col("hour_fix")
@@ -162,11 +176,12 @@ def workspace_time_totals(entries: DataFrame) -> DataFrame:
 
     distinct = entries.groupBy("workspace_id").agg(
         F.count_distinct("time_entry_id").alias("total_time_entries"),
-        F.count_distinct("user_id").alias("unique_contributors"),
         F.count_distinct("date_performed").alias("days_worked"),
     )
     # Integer sums only; exact hours and dollars are formed once per group.
-    sums = entries.groupBy(F.col("workspace_id").alias("_ws")).agg(
+    int_sums = ["_m", "_f", "_bm", "_bf", "_nbm", "_nbf", "_mr", "_fr", "_mc", "_fc",
+                "_s_rate", "_c_rate", "_s_cost_rate", "_c_cost_rate"]
+    per_user = entries.groupBy(F.col("workspace_id").alias("_ws"), "user_id").agg(
         F.sum(m).alias("_m"), F.sum(fix).alias("_f"),
         F.sum(where(billable, m)).alias("_bm"), F.sum(where(billable, fix)).alias("_bf"),
         F.sum(where(~billable, m)).alias("_nbm"), F.sum(where(~billable, fix)).alias("_nbf"),
@@ -178,16 +193,27 @@ def workspace_time_totals(entries: DataFrame) -> DataFrame:
         F.count(cost_rate).alias("_c_cost_rate"),
         F.min("date_performed").alias("first_time_entry_date"),
         F.max("date_performed").alias("last_time_entry_date"),
+    ).withColumn("_user_hours", N.hours_from_minute_sums("_m", "_f"))
+    # Most hours first, ties to the smaller user id.
+    order = F.struct((-F.col("_user_hours")).alias("neg_hours"), F.col("user_id"))
+    per_ws = per_user.groupBy("_ws").agg(
+        *[F.sum(c).alias(c) for c in int_sums],
+        F.count("user_id").alias("unique_contributors"),
+        F.min("first_time_entry_date").alias("first_time_entry_date"),
+        F.max("last_time_entry_date").alias("last_time_entry_date"),
+        F.max(F.col("user_id").isNull()).alias("_has_null_user"),
+        F.min_by(F.struct("user_id", "_user_hours"), order).alias("_lead"),
     ).select(
-        "_ws", "_s_rate", "_c_rate", "_s_cost_rate", "_c_cost_rate",
-        "first_time_entry_date", "last_time_entry_date",
+        "_ws", "unique_contributors", "_s_rate", "_c_rate", "_s_cost_rate", "_c_cost_rate",
+        "first_time_entry_date", "last_time_entry_date", "_has_null_user", "_lead",
         N.hours_from_minute_sums("_m", "_f").alias("_h"),
         N.hours_from_minute_sums("_bm", "_bf").alias("_bh"),
         N.hours_from_minute_sums("_nbm", "_nbf").alias("_nbh"),
         N.dollars_from_minute_cent_sums("_mr", "_fr").alias("_rev"),
         N.dollars_from_minute_cent_sums("_mc", "_fc").alias("_cost"),
     )
-    agg = distinct.join(sums, distinct["workspace_id"] == sums["_ws"], "inner")
+    agg = distinct.join(per_ws, distinct["workspace_id"] == per_ws["_ws"], "inner")
+    known = F.col("_has_null_user") == F.lit(False)
     return agg.select(
         "workspace_id",
         "total_time_entries",
@@ -206,38 +232,31 @@ def workspace_time_totals(entries: DataFrame) -> DataFrame:
         "first_time_entry_date",
         "last_time_entry_date",
         (F.datediff("last_time_entry_date", "first_time_entry_date") + F.lit(1)).alias("span_days"),
+        F.when(known, F.col("_lead")["user_id"]).alias("lead_user_id"),
+        F.when(known, F.col("_lead")["_user_hours"]).cast("decimal(38,6)").alias("top_contributor_hours"),
     )
 
 
-def workspace_top_contributor(entries: DataFrame, psa_users: DataFrame) -> DataFrame:
-    """Per workspace: the user with the most summed hours (ties to the smaller
-    id). Any entry without a user makes the lead unknown (all NULL)."""
-    per_user = entries.groupBy("workspace_id", "user_id").agg(
-        F.sum("minutes").alias("_m"), F.sum("hour_fix").alias("_f"),
-    ).select("workspace_id", "user_id", N.hours_from_minute_sums("_m", "_f").alias("user_hours"))
-    # Most hours first, ties to the smaller user id.
-    order = F.struct((-F.col("user_hours")).alias("neg_hours"), F.col("user_id"))
-    lead = per_user.groupBy("workspace_id").agg(
-        F.max(F.col("user_id").isNull()).alias("_has_null_user"),
-        F.min_by(F.struct("user_id", "user_hours"), order).alias("_lead"),
-    )
+def workspace_time_totals(entries: DataFrame) -> DataFrame:
+    return workspace_time_rollup(entries).select(*TIME_TOTAL_COLUMNS)
+
+
+def with_lead_names(time_rollup: DataFrame, psa_users: DataFrame) -> DataFrame:
+    """Time rollup rows with the lead's name and title (PSA users by id)."""
     users = psa_users.select(
         F.col("ml_user_id").alias("_uid"),
-        F.col("full_name").alias("_name"),
-        F.col("job_title").alias("_title"),
+        F.col("full_name").alias("top_contributor_name"),
+        F.col("job_title").alias("top_contributor_title"),
     )
-    known = F.col("_has_null_user") == F.lit(False)
-    lead = lead.select(
-        "workspace_id",
-        F.when(known, F.col("_lead")["user_id"]).alias("lead_user_id"),
-        F.when(known, F.col("_lead")["user_hours"]).alias("top_contributor_hours"),
-    )
-    out = lead.join(users, lead["lead_user_id"] == users["_uid"], "left")
-    return out.select(
-        "workspace_id",
-        F.col("_name").alias("top_contributor_name"),
-        F.col("_title").alias("top_contributor_title"),
-        F.col("top_contributor_hours").cast("decimal(38,6)"),
+    out = time_rollup.join(users, time_rollup["lead_user_id"] == users["_uid"], "left")
+    return out.drop("_uid")
+
+
+def workspace_top_contributor(entries: DataFrame, psa_users: DataFrame) -> DataFrame:
+    """Per workspace: the project lead's name, title and summed hours."""
+    lead = workspace_time_rollup(entries).select("workspace_id", "lead_user_id", "top_contributor_hours")
+    return with_lead_names(lead, psa_users).select(
+        "workspace_id", "top_contributor_name", "top_contributor_title", "top_contributor_hours",
     )
 
 

@@ -93,13 +93,20 @@ class Star:
     def primary_product(self) -> DataFrame:
         return self.line_rollup.select(*rollups.PRIMARY_PRODUCT_COLUMNS)
 
+    @cached_property
+    def time_rollup(self) -> DataFrame:
+        """Time totals and lead (with name and title) per workspace."""
+        return rollups.with_lead_names(rollups.workspace_time_rollup(self.time_entry_measures), self.stg_psa_user)
+
     @cached_property
     def workspace_time_totals(self) -> DataFrame:
         return rollups.workspace_time_totals(self.time_entry_measures)
 
     @cached_property
     def workspace_top_contributor(self) -> DataFrame:
-        return rollups.workspace_top_contributor(self.time_entry_measures, self.stg_psa_user)
+        return self.time_rollup.select(
+            "workspace_id", "top_contributor_name", "top_contributor_title", "top_contributor_hours",
+        )
 
     @cached_property
     def story_summary(self) -> DataFrame:
@@ -123,10 +130,7 @@ class Star:
 
     @cached_property
     def workspace_rollups(self) -> DataFrame:
-        return marts.workspace_rollups(
-            self.stg_workspace, self.workspace_time_totals,
-            self.workspace_top_contributor, self.story_summary,
-        )
+        return marts.workspace_rollups(self.stg_workspace, self.time_rollup, self.story_summary)
 
     # -- marts -------------------------------------------------------------
     @cached_property
