@@ -110,10 +110,15 @@ def mart_grain_check(star: Star) -> DataFrame:
         F.count(F.lit(1)).alias("fact_rows"),
         F.count_distinct("opportunity_id").alias("fact_deals"),
     )
-    checks = [
-        ("fact_rows", expected.select("fact_rows"), fact.select("fact_rows")),
-        ("fact_deals", expected.select("fact_deals"), fact.select("fact_deals")),
+    # Each source is aggregated once into one row, then stacked long as
+    # (check_name, kind, value) rows; no source is computed twice.
+    parts = [
+        expected.selectExpr("stack(2, 'fact_rows', 'expected', fact_rows, "
+                            "'fact_deals', 'expected', fact_deals) AS (check_name, kind, value)"),
+        fact.selectExpr("stack(2, 'fact_rows', 'actual', fact_rows, "
+                        "'fact_deals', 'actual', fact_deals) AS (check_name, kind, value)"),
     ]
+    order = ["fact_rows", "fact_deals"]
     for check, mart, key in (
         ("dim_customer_key", "dim_customer", "account_id"),
         ("dim_product_key", "dim_product", "product_id"),
@@ -121,20 +126,17 @@ def mart_grain_check(star: Star) -> DataFrame:
         ("dim_user_key", "dim_user", "sf_user_id"),
     ):
         m = star.mart(mart).where(F.col(key).isNotNull())
-        checks.append((check, m.agg(F.count(F.lit(1))), m.agg(F.count_distinct(key))))
-    # Stack the one-row figures long, then fold expected and actual per check.
-    long = _union_all([
-        frame.toDF("value").select(F.lit(check).alias("check_name"), F.lit(kind).alias("kind"), "value")
-        for check, exp, act in checks
-        for kind, frame in (("expected", exp), ("actual", act))
-    ])
+        counts = m.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(key).alias("keys"))
+        parts.append(counts.selectExpr(f"stack(2, '{check}', 'expected', rows, "
+                                       f"'{check}', 'actual', keys) AS (check_name, kind, value)"))
+        order.append(check)
+    long = _union_all(parts)
     folded = long.groupBy("check_name").agg(
         F.max(F.when(F.col("kind") == "expected", F.col("value"))).cast("bigint").alias("expected"),
         F.max(F.when(F.col("kind") == "actual", F.col("value"))).cast("bigint").alias("actual"),
     )
-    order = {c: i for i, (c, _, _) in enumerate(checks)}
     rank = F.lit(None).cast("int")
-    for c, i in order.items():
+    for i, c in enumerate(order):
         rank = F.when(F.col("check_name") == c, F.lit(i)).otherwise(rank)
     return folded.orderBy(rank).select(
         "check_name", "expected", "actual",
