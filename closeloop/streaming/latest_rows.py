@@ -3,9 +3,9 @@
 Rows of the sync tool may land late, twice, or out of order. For each key
 the row with the largest landing time (``_fivetran_synced``) wins; rows equal
 in key and landing time are copies. Every micro-batch merges its rows into
-the stored latest-row state (a keyed aggregation with ``max_by``, so the
-merge is order-independent: a late, older landing never overwrites a newer
-one), derives its output tables from that state, and commits all of them as
+the stored latest-row state (a keyed aggregation with ``max_by`` over the
+batch's keys only, so the merge is order-independent: a late, older landing
+never overwrites a newer one), derives its output tables from that state, and commits all of them as
 one version (see :mod:`closeloop.streaming.snapshots`). Spark's checkpoint
 records which source files each batch consumed, so a restart neither loses
 nor re-reads rows, and a replayed batch rewrites its own version.
@@ -47,9 +47,19 @@ class LatestRowsSink:
             return  # replay of a batch already applied
         previous = snaps.latest()
         incoming = latest_per_key(batch, self.key)
-        if previous is not None:
-            incoming = snaps.read(STATE, previous).unionByName(incoming)
-        merged = latest_per_key(incoming, self.key)
+        if previous is None:
+            merged = incoming
+        else:
+            # Only keys in this batch can change. The rest of the stored state
+            # passes through an anti-join on the batch's keys (a broadcast
+            # when the batch is small), so the state itself is never shuffled;
+            # only the stored rows of the batch's keys are merged with it.
+            state = snaps.read(STATE, previous)
+            keys = incoming.select(F.col(self.key).alias("_batch_key"))
+            on = F.col(self.key) == F.col("_batch_key")
+            untouched = state.join(keys, on, "left_anti")
+            touched = state.join(keys, on, "left_semi").unionByName(incoming)
+            merged = untouched.unionByName(latest_per_key(touched, self.key))
         snaps.write(STATE, batch_id, merged)
         state = snaps.read(STATE, batch_id)
         for name, build in self.outputs.items():
