@@ -147,6 +147,25 @@ TIME_TOTAL_COLUMNS = [
 ]
 
 
+def _lead_aggregates() -> list[F.Column]:
+    """Aggregates over per-(workspace, user) rows with ``_user_hours``: the
+    user with most hours (ties to the smaller id), and whether any entry had
+    no user (which makes the lead unknown)."""
+    order = F.struct((-F.col("_user_hours")).alias("neg_hours"), F.col("user_id"))
+    return [
+        F.max(F.col("user_id").isNull()).alias("_has_null_user"),
+        F.min_by(F.struct("user_id", "_user_hours"), order).alias("_lead"),
+    ]
+
+
+def _lead_columns() -> list[F.Column]:
+    known = F.col("_has_null_user") == F.lit(False)
+    return [
+        F.when(known, F.col("_lead")["user_id"]).alias("lead_user_id"),
+        F.when(known, F.col("_lead")["_user_hours"]).cast("decimal(38,6)").alias("top_contributor_hours"),
+    ]
+
+
 def workspace_time_rollup(entries: DataFrame) -> DataFrame:
     """Per workspace: counts, hours, money, per-entry rate means and dates,
     plus the project lead (``lead_user_id``, ``top_contributor_hours``).
@@ -194,15 +213,12 @@ def workspace_time_rollup(entries: DataFrame) -> DataFrame:
         F.min("date_performed").alias("first_time_entry_date"),
         F.max("date_performed").alias("last_time_entry_date"),
     ).withColumn("_user_hours", N.hours_from_minute_sums("_m", "_f"))
-    # Most hours first, ties to the smaller user id.
-    order = F.struct((-F.col("_user_hours")).alias("neg_hours"), F.col("user_id"))
     per_ws = per_user.groupBy("_ws").agg(
         *[F.sum(c).alias(c) for c in int_sums],
         F.count("user_id").alias("unique_contributors"),
         F.min("first_time_entry_date").alias("first_time_entry_date"),
         F.max("last_time_entry_date").alias("last_time_entry_date"),
-        F.max(F.col("user_id").isNull()).alias("_has_null_user"),
-        F.min_by(F.struct("user_id", "_user_hours"), order).alias("_lead"),
+        *_lead_aggregates(),
     ).select(
         "_ws", "unique_contributors", "_s_rate", "_c_rate", "_s_cost_rate", "_c_cost_rate",
         "first_time_entry_date", "last_time_entry_date", "_has_null_user", "_lead",
@@ -213,7 +229,6 @@ def workspace_time_rollup(entries: DataFrame) -> DataFrame:
         N.dollars_from_minute_cent_sums("_mc", "_fc").alias("_cost"),
     )
     agg = distinct.join(per_ws, distinct["workspace_id"] == per_ws["_ws"], "inner")
-    known = F.col("_has_null_user") == F.lit(False)
     return agg.select(
         "workspace_id",
         "total_time_entries",
@@ -232,8 +247,7 @@ def workspace_time_rollup(entries: DataFrame) -> DataFrame:
         "first_time_entry_date",
         "last_time_entry_date",
         (F.datediff("last_time_entry_date", "first_time_entry_date") + F.lit(1)).alias("span_days"),
-        F.when(known, F.col("_lead")["user_id"]).alias("lead_user_id"),
-        F.when(known, F.col("_lead")["_user_hours"]).cast("decimal(38,6)").alias("top_contributor_hours"),
+        *_lead_columns(),
     )
 
 
@@ -253,8 +267,12 @@ def with_lead_names(time_rollup: DataFrame, psa_users: DataFrame) -> DataFrame:
 
 
 def workspace_top_contributor(entries: DataFrame, psa_users: DataFrame) -> DataFrame:
-    """Per workspace: the project lead's name, title and summed hours."""
-    lead = workspace_time_rollup(entries).select("workspace_id", "lead_user_id", "top_contributor_hours")
+    """Per workspace: the project lead's name, title and summed hours (one
+    read of the entries: only the per-user half of the time rollup)."""
+    per_user = entries.groupBy("workspace_id", "user_id").agg(
+        F.sum("minutes").alias("_m"), F.sum("hour_fix").alias("_f"),
+    ).withColumn("_user_hours", N.hours_from_minute_sums("_m", "_f"))
+    lead = per_user.groupBy("workspace_id").agg(*_lead_aggregates()).select("workspace_id", *_lead_columns())
     return with_lead_names(lead, psa_users).select(
         "workspace_id", "top_contributor_name", "top_contributor_title", "top_contributor_hours",
     )
