@@ -2,7 +2,7 @@
 
 Each rule is an ordered CASE: the first true branch wins, and a condition that
 evaluates to NULL falls through to the next branch, exactly like SQL CASE.
-Labels are case-sensitive and are part of the output contract.
+Labels are case-sensitive and are part of the output.
 """
 
 from __future__ import annotations

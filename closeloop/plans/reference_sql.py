@@ -7,7 +7,7 @@ DuckDB runs them on one machine, and the tests compare their results with
 the Spark jobs' on small data. They favour clarity (windows, self-joins,
 recursive CTEs) over scalability; the Spark jobs are the scalable versions.
 
-Rounding follows the jobs' contract: exact values, halves away from zero.
+Rounding follows the jobs: exact values, halves away from zero.
 DuckDB turns decimal division into floating point, so every rounded ratio is
 computed on 128-bit integers by :func:`_ratio`.
 """
