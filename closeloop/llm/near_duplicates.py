@@ -34,6 +34,7 @@ DRAWS = BANDS * ROWS
 # fewer than one pair in 100,000 falls below.
 LEAST_AGREEMENT = 0.55
 FREQUENCY_CELLS = 1 << 18
+BLOCK = 256
 POOL = 4096  # rows of random variates that shingles share
 
 _RANDOM = np.random.default_rng(7)
@@ -150,8 +151,6 @@ def _agreeing(pairs: DataFrame) -> DataFrame:
 
 def _links(pairs: DataFrame, texts: DataFrame, idf, similarity: float) -> DataFrame:
     """Those pairs whose exact weighted Jaccard similarity reaches the threshold."""
-    used = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    own = stored(texts.join(used, "node"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -164,8 +163,8 @@ def _links(pairs: DataFrame, texts: DataFrame, idf, similarity: float) -> DataFr
                 found = [_similarity(*(v for s, w, at in sides for v in (s[at[i]: at[i + 1]], w[at[i]: at[i + 1]]))) for i in range(len(part))]
                 yield part.select(["a", "b"]).filter(pa.array(np.array(found) >= similarity))
 
-    left = own.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
-    right = own.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
+    left = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
+    right = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
     return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(run, "a binary, b binary")
 
 
@@ -203,18 +202,20 @@ def _classes(documents: DataFrame, similarity: float) -> DataFrame:
     members = stored(_sketches(texts, idf))
     # One row per distinct text stands for its copies.
     chosen = members.groupBy("node").agg(F.min("doc_id").alias("least"), F.first("draws").alias("draws"), F.first("bands").alias("bands"))
-    spread = chosen.select("node", "draws", F.posexplode("bands").alias("band", "key"))
+    spread = chosen.select("node", "least", "draws", "bands", F.posexplode("bands").alias("band", "key"))
     first = (spread.groupBy("band", "key").agg(F.count("*").alias("n"), F.min_by(F.struct("node", "draws"), F.xxhash64("node", "band")).alias("other"))
-             .where("n > 1").drop("n"))
+             .where("n > 1"))
     buckets = stored(spread.join(first, ["band", "key"]))
-    distinct_texts = texts.join(chosen.select("node", "least"), "node").where(F.col("doc_id").eqNullSafe(F.col("least"))).select("node", "text")
-    compared = stored(_agreeing(buckets.where("node != other.node").select(
-        F.col("node").alias("a"), F.col("other.node").alias("b"), F.col("draws").alias("draws_a"), F.col("other.draws").alias("draws_b"))))
-    links = stored(_links(compared, distinct_texts, idf, similarity))
+    used = buckets.select("node", F.col("least").alias("doc_id")).distinct()
+    candidates = stored(texts.join(used, (texts["node"] == used["node"]) & texts["doc_id"].eqNullSafe(used["doc_id"]))
+                        .select(texts["node"], "text").dropDuplicates(["node"]))
+    pairs = _agreeing(buckets.where("node != other.node").select(
+        F.col("node").alias("a"), F.col("other.node").alias("b"), F.col("draws").alias("draws_a"), F.col("other.draws").alias("draws_b")))
+    links = stored(_links(pairs, candidates, idf, similarity))
     groups = connected_components(links)
-    rest = stored(_agreeing(_across(buckets.select("node", "draws", "band", "key"), groups)))
-    if not rest.isEmpty():
-        groups = connected_components(links.union(_links(rest, distinct_texts, idf, similarity)))
+    more = stored(_links_across(buckets.drop("other", "least"), groups, candidates, idf, similarity))
+    if not more.isEmpty():
+        groups = connected_components(links.union(more))
     ids = texts.groupBy("node").agg(F.min("doc_id").alias("least")).join(groups, "node", "left").withColumn("_class", F.coalesce("component", "node"))
     names = ids.groupBy("_class").agg(F.min("least").alias("class_id"))
     classes = ids.join(names, "_class").select(F.col("node").alias("_node"), "_class", "class_id")
@@ -222,12 +223,49 @@ def _classes(documents: DataFrame, similarity: float) -> DataFrame:
     return named.join(classes, "_node", "left").withColumn("class_id", own).select(*[F.col(f"`{c}`") for c in documents.columns], "class_id", "_class")
 
 
-def _across(buckets: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of one bucket that lie in different components."""
+def _links_across(buckets: DataFrame, groups: DataFrame, texts: DataFrame, idf, similarity: float) -> DataFrame:
+    """Links ``(a, b)`` that join different components inside a bucket.
+
+    A bucket is dealt into blocks of about BLOCK texts, and each pair of blocks is a
+    task of its own, so neither a task's memory nor the rows that move grow with the
+    number of pairs. A pair is compared in the first band that it shares.
+    """
     placed = buckets.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    parts = placed.groupBy("band", "key", "component").agg(F.lit(1).alias("one")).drop("one")
-    other = parts.withColumnRenamed("component", "further")
-    mixed = parts.join(other, ["band", "key"]).where("component < further")
-    left = placed.select("band", "key", "component", F.col("node").alias("a"), F.col("draws").alias("draws_a"))
-    right = placed.select("band", "key", F.col("component").alias("further"), F.col("node").alias("b"), F.col("draws").alias("draws_b"))
-    return mixed.join(left, ["band", "key", "component"]).join(right, ["band", "key", "further"])
+    mixed = placed.groupBy("band", "key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("band", "key")
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    own = F.pmod(F.xxhash64("node"), blocks).cast("int")
+    dealt = (placed.join(mixed, ["band", "key"]).withColumn("block", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+             .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+             .select("band", "key", "low", "high", "block", "node", "component", "draws", "bands").join(texts, "node"))
+
+    def run(group: pa.Table) -> pa.Table:
+        draws = np.frombuffer(b"".join(group.column("draws").to_pylist()), np.uint16).reshape(-1, DRAWS)
+        bands = np.array(group.column("bands").to_pylist())
+        node, component = group.column("node").to_pylist(), group.column("component").to_pylist()
+        block, band = group.column("block").to_numpy(), group.column("band")[0].as_py()
+        between = group.column("low")[0].as_py() != group.column("high")[0].as_py()
+        labels = np.unique(np.array(component, object), return_inverse=True)[1]
+        shingles, counts, splits = shingle_counts(group.column("text").combine_chunks())
+        weight = weights(shingles, counts, idf.value).astype(float)
+        total = np.add.reduceat(np.append(weight, 0), splits[:-1])
+        found = []
+        for i in range(len(node) - 1):
+            later = np.arange(i + 1, len(node))
+            later = later[(labels[later] != labels[i]) & ((block[later] != block[i]) | (not between))]
+            later = later[(draws[later] == draws[i]).mean(axis=1) >= LEAST_AGREEMENT]
+            later = later[~(bands[later, :band] == bands[i, :band]).any(axis=1)]
+            if not len(later):
+                continue
+            mine, own = shingles[splits[i]: splits[i + 1]], weight[splits[i]: splits[i + 1]]
+            at = np.concatenate([np.arange(splits[j], splits[j + 1]) for j in later])
+            place = np.minimum(np.searchsorted(mine, shingles[at]), len(mine) - 1)
+            both = np.where(mine[place] == shingles[at], np.minimum(own[place], weight[at]), 0)
+            sizes = np.diff(splits)[later]
+            both = np.add.reduceat(both, np.cumsum(sizes) - sizes)
+            for j in later[both / (total[i] + total[later] - both) >= similarity].tolist():
+                if labels[j] != labels[i]:
+                    found.append((node[i], node[j]))
+                    labels[labels == labels[j]] = labels[i]
+        return pa.table({"a": pa.array([a for a, _ in found], pa.binary()), "b": pa.array([b for _, b in found], pa.binary())})
+
+    return dealt.groupBy("band", "key", "low", "high").applyInArrow(run, "a binary, b binary")
