@@ -106,10 +106,11 @@ def _with_followers(documents: DataFrame) -> DataFrame:
     """Deal the documents into ranges of doc_id so that each range also holds the
     first document of the next one, marked as a guest. Every text moves once."""
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
-    ids = documents.select(F.col("doc_id").cast("double").alias("at"))
+    at = F.coalesce(F.col("doc_id").cast("double"), F.lit(float("nan"))).alias("at")  # the last range takes NaN
+    ids = documents.select(at)
     cuts = sorted(set(ids.approxQuantile("at", [i / parts for i in range(1, parts)], 0.1 / parts)))
     ranges = Bucketizer(splits=[-float("inf"), *cuts, float("inf")], inputCol="at", outputCol="part", handleInvalid="keep")
-    placed = ranges.transform(documents.select("doc_id", "text", F.col("doc_id").cast("double").alias("at"))).drop("at")
+    placed = ranges.transform(documents.select("doc_id", "text", at)).drop("at")
     firsts = placed.groupBy("part").agg(F.min("doc_id").alias("doc_id")).orderBy("part").collect()  # a row per range
     if not firsts:
         return placed.withColumn("guest", F.lit(False))
