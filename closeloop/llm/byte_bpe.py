@@ -37,7 +37,7 @@ LETTER, NUMBER, OTHER, SHORT, LONG, SPACE, BREAK, BLANK = range(8)
 # or another one). BLANK: any other white space. +8: first character of a text.
 FRESH, IN_LETTERS, IN_NUMBERS, IN_OTHERS, IN_BLANKS, LED, TWO_LEFT, ONE_LEFT = range(8)
 WHITE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
-CACHE_PIECES = 400_000
+CACHE_PIECES = 200_000
 LONG_PIECE = 64
 NO_RANK = np.int32(2**31 - 1)
 
@@ -305,14 +305,15 @@ def _texts(column: pa.Array) -> list[str]:
 
 
 def encode(documents: DataFrame, ranks_path: str, text: str = "text") -> DataFrame:
-    """Add ``token_ids`` and ``token_starts`` (the byte at which each token starts).
+    """Add ``token_ids``, ``token_starts`` (the byte at which each token starts) and
+    ``restored`` (whether the ids decode to exactly the text).
 
     Null and empty texts get empty lists. Rows, order and other columns stay;
-    columns of those two names are replaced.
+    columns with the added names are replaced.
     """
-    kept = documents.drop("token_ids", "token_starts")
+    kept = documents.drop("token_ids", "token_starts", "restored")
     schema = T.StructType([*kept.schema.fields, T.StructField("token_ids", T.ArrayType(T.IntegerType(), False)),
-                           T.StructField("token_starts", T.ArrayType(T.LongType(), False))])
+                           T.StructField("token_starts", T.ArrayType(T.LongType(), False)), T.StructField("restored", T.BooleanType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merger = load_ranks(ranks_path)
@@ -321,13 +322,16 @@ def encode(documents: DataFrame, ranks_path: str, text: str = "text") -> DataFra
         for batch in batches:
             for a, b in chunks(batch.column(text)):
                 part = batch.slice(a, b - a)
-                encoded = merger.encode(_texts(part.column(text)))
+                texts = _texts(part.column(text))
+                encoded = merger.encode(texts)
+                restored = [merger.decode(np.frombuffer(x, np.uint32)) == t.encode() for x, t in zip(encoded, texts)]
                 ends = np.cumsum([0, *(len(x) // 4 for x in encoded)])
                 ids = np.frombuffer(b"".join(encoded), np.uint32)
                 total = np.concatenate(([0], np.cumsum(sizes[ids])))
                 starts = total[:-1] - np.repeat(total[ends[:-1]], np.diff(ends))
                 lists = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(v)) for v in (ids.astype(np.int32), starts)]
-                yield pa.RecordBatch.from_arrays([*part.columns, *lists], names=[*part.schema.names, "token_ids", "token_starts"])
+                yield pa.RecordBatch.from_arrays([*part.columns, *lists, pa.array(restored)], names=[*part.schema.names, "token_ids", "token_starts", "restored"])
+        merger.cache.clear()  # the Python process outlives the task
 
     return kept.mapInArrow(run, schema)
 
@@ -362,6 +366,7 @@ def round_trip_digests(documents: DataFrame, ranks_path: str) -> DataFrame:
                     [batch.column("doc_id").slice(a, b - a), pa.array([len(x) // 4 for x in encoded], pa.int64()),
                      *(pa.array([hashlib.sha256(x).hexdigest() for x in side]) for side in (encoded, decoded))],
                     names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+        merger.cache.clear()  # the Python process outlives the task
 
     return documents.select("doc_id", "text").mapInArrow(run, T.StructType([
         documents.schema["doc_id"], T.StructField("n_tokens", T.LongType()),

@@ -108,7 +108,7 @@ def _with_followers(documents: DataFrame) -> DataFrame:
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
     at = F.coalesce(F.col("doc_id").cast("double"), F.lit(float("nan"))).alias("at")  # the last range takes NaN
     ids = documents.select(at)
-    cuts = sorted(set(ids.approxQuantile("at", [i / parts for i in range(1, parts)], 0.1 / parts)))
+    cuts = sorted(set(ids.approxQuantile("at", [i / parts for i in range(1, parts)], 0.1 / parts))) or [0.0]
     ranges = Bucketizer(splits=[-float("inf"), *cuts, float("inf")], inputCol="at", outputCol="part", handleInvalid="keep")
     placed = ranges.transform(documents.select("doc_id", "text", at)).drop("at")
     firsts = placed.groupBy("part").agg(F.min("doc_id").alias("doc_id")).orderBy("part").collect()  # a row per range

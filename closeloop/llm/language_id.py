@@ -26,7 +26,7 @@ from closeloop.llm.texts import chunks
 ORDER = 4
 DISCOUNT = 0.75
 SAMPLE_DOCUMENTS = 2000
-CACHE_WORDS = 300_000
+CACHE_WORDS = 150_000
 UNKNOWN = "und"
 
 
@@ -111,6 +111,10 @@ class LanguageModels:
             out[rare] = np.where(known[:, None], self.backoffs[order - 1][at], 0) + self._log(own & np.uint64((1 << (16 * (order - 1))) - 1), order - 1)
         return out
 
+    def forget(self) -> None:
+        """Free the memory of words seen; the Python process outlives the task."""
+        self.cache, self.rows = {}, None
+
     def entropies(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Characters of each text (letters, and an end for each word) and its
         cross-entropy per character in every language; 0 where a text has no letter."""
@@ -170,12 +174,12 @@ def fit_languages(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS)
                 size, h = model.entropies(batch.column("text").slice(a, b - a).to_pylist())
                 some = size > 0
                 yield pa.RecordBatch.from_arrays([pa.array(h.argmin(axis=1)[some]), pa.array((h.min(axis=1) - _slack(size))[some])], names=["best", "h"])
+        model.forget()
 
     limits = sample.mapInArrow(entropies, "best long, h double").groupBy("best").agg(F.percentile_approx("h", 0.999, 10000).alias("h")).collect()
     model.limits = np.full(len(model.languages), np.inf)
     for row in limits:
         model.limits[row["best"]] = row["h"]
-    model.cache, model.rows = {}, None
     return model
 
 
@@ -213,5 +217,6 @@ def identify_languages(documents: DataFrame, model: LanguageModels) -> DataFrame
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns, pa.array(names[np.where(size > 0, best, -1)], pa.string()), pa.array(np.where(size > 0, score, 0.0)), pa.array(accepted)],
                     names=[*part.schema.names, "lang_pred", "score", "accepted"])
+        model.forget()
 
     return kept.mapInArrow(run, T.StructType([*kept.schema.fields, *added]))

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK = 1 << 20
+CHUNK = 1 << 19
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _POWERS = {_BASE: np.ones(1, np.uint64), pow(_BASE, -1, 1 << 64): np.ones(1, np.uint64)}
@@ -44,6 +44,7 @@ def chunks(column: pa.Array, size: int = CHUNK) -> Iterator[tuple[int, int]]:
         stop = max(start + 1, int(np.searchsorted(ends, before + size, "right")))
         yield start, stop
         start = stop
+    pa.default_memory_pool().release_unused()  # the Python process outlives the task
 
 
 def mix(h: np.ndarray) -> np.ndarray:

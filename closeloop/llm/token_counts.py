@@ -44,6 +44,7 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, text: str = "text")
                 counts = [len(own) - 1 + sum(n * (len(tokens[p]) >> 2) for p, n in Counter(pieces[splits[i]: splits[j]]).items())
                           for own, i, j in zip(segments, ends, ends[1:])]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(counts, pa.int64())], names=[*part.schema.names, "n_tokens"])
+        merger.cache.clear()  # the Python process outlives the task
 
     return kept.mapInArrow(run, T.StructType([*kept.schema.fields, T.StructField("n_tokens", T.LongType())]))
 

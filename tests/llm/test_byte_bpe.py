@@ -30,7 +30,7 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, documents, tokenize
     for row in byte_bpe.decode(byte_bpe.encode(table, path), path).collect():
         text = texts[row.doc_id] or ""
         assert row.token_ids == library.encode_ordinary(text)
-        assert bytes(row.decoded) == text.encode()
+        assert bytes(row.decoded) == text.encode() and row.restored
         raw = text.encode()
         starts = [*row.token_starts, len(raw)]
         assert all(raw[a:b] == library.decode_single_token_bytes(i) for i, a, b in zip(row.token_ids, starts, starts[1:]))
