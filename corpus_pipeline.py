@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closeloop.llm.byte_bpe import decode, encode
+from closeloop.llm.byte_bpe import encode
 from closeloop.llm.decontamination import contaminated, find_benchmark_passages
 from closeloop.llm.language_id import fit_languages, identify_languages
 from closeloop.llm.line_dedup import drop_repeated_lines
@@ -52,9 +52,7 @@ def remove_benchmark_copies(spark: SparkSession, documents: DataFrame, folder: s
 def tokenise(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Add the token ids and whether they decode to exactly the text."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
-    found = decode(encode(documents, path).drop("token_starts"), path)
-    restored = F.col("decoded") == F.encode(F.coalesce("text", F.lit("")), "UTF-8")
-    return found.select(*documents.columns, "token_ids", F.size("token_ids").cast("long").alias("n_tokens"), restored.alias("restored"))
+    return encode(documents, path).select(*documents.columns, "token_ids", F.size("token_ids").cast("long").alias("n_tokens"), "restored")
 
 
 STAGES = [
