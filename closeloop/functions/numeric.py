@@ -34,14 +34,16 @@ def ratio(num: Column | str, den: Column | str, places: int, factor: int = 1) ->
 
     Returns ``decimal(38, places)``; NULL when either side is NULL or the
     denominator is zero. The rounded quotient (times ``10^places``) must fit a
-    64-bit integer, which holds for any percentage, rate or mean of money.
+    64-bit integer, which holds for any percentage, rate or mean of money; a
+    larger one raises an error.
     """
     n = _c(num).cast(_WORK)
     d = _c(den).cast(_WORK)
     top = F.abs(n) * F.lit(Decimal(2 * factor * 10**places)) + F.abs(d)
     bottom = F.abs(d) * F.lit(Decimal(2))
     # ``div`` takes the integral part of the exact decimal quotient.
-    quotient = F.call_function("div", top, bottom)
+    too_large = F.try_divide(top.cast("double"), bottom.cast("double")) >= 2.0**63
+    quotient = F.when(too_large, F.raise_error(F.lit("ratio out of range"))).otherwise(F.call_function("div", top, bottom))
     signed = F.when((n < 0) != (d < 0), -quotient).otherwise(quotient)
     return F.when(d != 0, _scale_down(signed, places))
 
@@ -81,6 +83,13 @@ def mean(x: Column | str, places: int, where: Column | None = None) -> Column:
     return ratio(F.sum(v), F.count(v), places)
 
 
+def unrounded_mean(x: Column | str, where: Column | None = None) -> Column:
+    """Aggregate: mean of the non-NULL values of a decimal, as a double that is
+    rounded only by its own precision; NULL when there are none."""
+    v = _c(x) if where is None else F.when(where, _c(x))
+    return F.try_divide(F.sum(v).cast("double"), F.count(v))
+
+
 def dsum(x: Column | str, where: Column | None = None) -> Column:
     """Aggregate: sum of ``x`` over the rows where ``where`` holds, other rows
     adding nothing; NULL when no row contributes a value."""

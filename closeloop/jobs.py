@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closeloop.functions import rules as R
-from closeloop.plans import analyses, audits, estimates, hierarchy, identity, marts
+from closeloop.plans import analyses, audits, estimates, hierarchy, identity, marts, planning
 from closeloop.plans.semantic import SemanticModel
 from closeloop.plans.star import Star
 
@@ -163,7 +163,8 @@ def project_health(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFr
 
 def deal_delivery_status(spark: SparkSession, root: str) -> DataFrame:
     """Per fact row: where the deal stands between sale and delivery."""
-    return _star(spark, root).fact_deal_delivery.select("opportunity_id", "workspace_id", "deal_delivery_status")
+    f = _star(spark, root).without_measures.fact_deal_delivery
+    return f.select("opportunity_id", "workspace_id", "deal_delivery_status")
 
 
 def deal_health_status(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
@@ -180,7 +181,7 @@ def deal_realization_margin(spark: SparkSession, root: str) -> DataFrame:
 
 def deal_delivery_timing(spark: SparkSession, root: str) -> DataFrame:
     """Per fact row: days from close to kickoff, planned length and handoff-speed bucket."""
-    f = _star(spark, root).fact_deal_delivery
+    f = _star(spark, root).without_measures.fact_deal_delivery
     return f.select(
         "opportunity_id", "workspace_id", "days_close_to_kickoff", "planned_project_duration_days",
         R.handoff_bucket(F.col("days_close_to_kickoff")).alias("handoff_speed"),
@@ -191,12 +192,12 @@ def deal_delivery_timing(spark: SparkSession, root: str) -> DataFrame:
 
 def rep_sales_performance(spark: SparkSession, root: str, min_deals: int = 5, k: int = 15) -> DataFrame:
     """Per sales rep: deals by outcome, win rate, won revenue, pipeline and pushes; top reps by won revenue."""
-    return analyses.rep_sales_performance(_star(spark, root).fact_deal_delivery, min_deals, k)
+    return analyses.rep_sales_performance(_star(spark, root).without_measures.fact_deal_delivery, min_deals, k)
 
 
 def product_sales_performance(spark: SparkSession, root: str, min_rows: int = 10, k: int = 15) -> DataFrame:
     """Per primary product of closed deals: wins, win rate, won revenue, size, discount and composition."""
-    s = _star(spark, root)
+    s = _star(spark, root).without_measures
     return analyses.product_sales_performance(s.fact_deal_delivery, s.dim_product, min_rows, k)
 
 
@@ -262,6 +263,25 @@ def deal_type_lifecycle(spark: SparkSession, root: str, as_of: AsOf = None,
     return analyses.deal_type_lifecycle(_star(spark, root, as_of).fact_deal_delivery, min_rows, k)
 
 
+# -- planning ---------------------------------------------------------------------
+
+def deal_stage_velocity(spark: SparkSession, root: str) -> DataFrame:
+    """Per stage and deal type: days from creation to close and how often deals are pushed, for forecasts."""
+    return planning.deal_stage_velocity(_star(spark, root).stg_opportunity)
+
+
+def rep_quota_attainment(spark: SparkSession, root: str) -> DataFrame:
+    """Per sales rep and fiscal quarter: won bookings against the quota, also where only one of them exists."""
+    s = _star(spark, root)
+    return planning.rep_quota_attainment(s.raw.table("sales_quota"), s.stg_opportunity, s.stg_crm_user)
+
+
+def project_budget_burn(spark: SparkSession, root: str) -> DataFrame:
+    """Per live project: budget and hours used against tasks completed, flagging budget that burns too fast."""
+    s = _star(spark, root)
+    return planning.project_budget_burn(s.stg_workspace, s.time_rollup, s.story_summary)
+
+
 # -- semantic model -----------------------------------------------------------------
 
 def semantic_rows(spark: SparkSession, root: str, n: int = 10) -> DataFrame:

@@ -30,22 +30,22 @@ def source_key_audit(raw: RawTables, tables: tuple[str, ...] = RAW_TABLES) -> Da
     for name in tables:
         df = raw.table(name)
         flag = DELETE_FLAGS[name]
-        # Group identical whole rows once; every statistic then comes from
-        # the grouped rows (identical rows share their id and flag).
-        grouped = df.groupBy(*[F.col(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
+        # Counts per id need only the id and the flag. Whole rows are compared for
+        # ids that repeat or are NULL; identical rows share their id.
+        flagged = F.col(flag) if flag else F.lit(False)
+        per_id = df.groupBy("id").agg(
+            F.count(F.lit(1)).alias("_n"), count_where(flagged).alias("_deleted"), count_where(flagged.isNull()).alias("_unflagged"))
         n = F.col("_n")
-
-        def rows_where(cond):
-            return F.sum(F.when(cond, n).otherwise(F.lit(0)))
-
-        stats = grouped.agg(
-            F.sum(n).alias("row_count"),
-            F.count_distinct("id").alias("distinct_ids"),
-            rows_where(F.col("id").isNull()).alias("null_ids"),
-            F.sum(n - 1).alias("exact_copy_rows"),
-            (rows_where(F.col(flag) == F.lit(True)) if flag else F.lit(0)).alias("deleted_rows"),
-            (rows_where(F.col(flag).isNull()) if flag else F.lit(0)).alias("null_flag_rows"),
-        )
+        counts = per_id.agg(
+            F.sum(n).alias("row_count"), F.count("id").alias("distinct_ids"),
+            F.sum(F.when(F.col("id").isNull(), n)).alias("null_ids"), F.lit(0).cast("bigint").alias("exact_copy_rows"),
+            F.sum("_deleted").alias("deleted_rows"), F.sum("_unflagged").alias("null_flag_rows"))
+        repeated = per_id.where(n > 1).select("id")
+        suspects = df.join(repeated, "id", "left_semi").select(df.columns).unionByName(df.where(F.col("id").isNull()))
+        copies = (suspects.groupBy(*[F.col(c) for c in df.columns]).agg((F.count(F.lit(1)) - 1).alias("_more"))
+                  .agg(F.sum("_more").alias("exact_copy_rows")))
+        both = counts.unionByName(copies, allowMissingColumns=True)
+        stats = both.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts.columns])
         parts.append(stats.select(
             F.lit(name).alias("table_name"),
             *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
@@ -65,23 +65,24 @@ def cross_system_link_audit(star: Star) -> DataFrame:
     ws = star.stg_workspace.select("workspace_id", F.col("linked_opportunity_id").alias("link"))
     deals = star.stg_opportunity.select(F.col("opportunity_id").alias("_deal"))
     shorts = star.stg_opportunity.select(F.substring("opportunity_id", 1, 15).alias("_short")).distinct()
-    j = ws.join(deals, ws["link"] == deals["_deal"], "left")
+    linked = ws.where(F.col("link").isNotNull())  # the others would all meet in one task
+    j = linked.join(deals, linked["link"] == deals["_deal"], "left")
     j = j.join(shorts, (j["link"] == shorts["_short"]) & (F.length("link") == 15), "left")
     outcome = (
-        F.when(F.col("link").isNull(), F.lit("no_link"))
-        .when(F.col("_deal").isNotNull(), F.lit("matched"))
+        F.when(F.col("_deal").isNotNull(), F.lit("matched"))
         .when(F.col("_short").isNotNull(), F.lit("short_id"))
         .otherwise(F.lit("unmatched"))
     )
     classified = j.select(outcome.alias("outcome"), "link")
     # One shuffle on (outcome, link) with map-side partial counts, so a hot
-    # link value (or the many workspaces with no link) never piles up in one
+    # link value never piles up in one
     # task; the per-outcome fold then runs over the pre-counted groups.
     per_link = classified.groupBy("outcome", "link").agg(F.count(F.lit(1)).alias("_n"))
     per_outcome = per_link.groupBy("outcome").agg(
         F.sum("_n").alias("workspaces"),
         count_where((F.col("outcome") == "matched") & (F.col("_n") >= 2)).alias("_multi"),
-    )
+    ).unionByName(ws.agg(F.lit("no_link").alias("outcome"), count_where(F.col("link").isNull()).alias("workspaces"),
+                         F.lit(0).cast("bigint").alias("_multi")))
     names = spark.createDataFrame(
         [("no_link", 0), ("matched", 1), ("short_id", 2), ("unmatched", 3)], "outcome string, _o int"
     )
@@ -106,6 +107,7 @@ def mart_grain_check(star: Star) -> DataFrame:
         F.sum(F.greatest(F.lit(1), F.coalesce("_n", F.lit(0)))).alias("fact_rows"),
         F.count(F.lit(1)).alias("fact_deals"),
     )
+    star = star.without_measures  # keys only
     fact = star.fact_deal_delivery.agg(
         F.count(F.lit(1)).alias("fact_rows"),
         F.count_distinct("opportunity_id").alias("fact_deals"),

@@ -11,19 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketch. 1% uses 2^14
-# registers per group, enough that small teams are counted (almost) exactly
-# and large ones stay well within 15%.
-CONTRIBUTOR_RSD = 0.01
+# The distinct-count sketch keeps 2^12 registers per group and counts small teams
+# one by one; the error of large ones stays well within 15%.
+CONTRIBUTOR_PRECISION = 12
 
 # Quantile sketch accuracy: rank error at most 1/ACCURACY of the group size.
 QUANTILE_ACCURACY = 10000
 
 
-def approx_unique_contributors(entries: DataFrame, rsd: float = CONTRIBUTOR_RSD) -> DataFrame:
+def approx_unique_contributors(entries: DataFrame, precision: int = CONTRIBUTOR_PRECISION) -> DataFrame:
     return entries.groupBy("workspace_id").agg(
         F.count(F.lit(1)).alias("exact_entries"),
-        F.approx_count_distinct("user_id", rsd).cast("bigint").alias("approx_contributors"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", precision)).cast("bigint").alias("approx_contributors"),
     )
 
 

@@ -22,12 +22,18 @@ IDENTITY_COLUMNS = [
 ]
 
 
+def email_key(email: str) -> F.Column:
+    """An e-mail address in lower case, character by character: a capital sigma at the
+    end of a word becomes the same letter as elsewhere."""
+    return F.lower(F.translate(email, "\u03a3", "\u03c3"))
+
+
 def _one_crm_login_per_email(crm_users: DataFrame) -> DataFrame:
     # Preference: is_active NULL first, then true, then false; then lowest id.
     active_rank = F.when(F.col("is_active").isNull(), 0).when(F.col("is_active"), 1).otherwise(2)
     chosen = (
         crm_users.where(F.col("email").isNotNull())
-        .withColumn("_key", F.lower("email"))
+        .withColumn("_key", email_key("email"))
         .groupBy("_key")
         .agg(
             F.min_by(
@@ -42,7 +48,7 @@ def _one_crm_login_per_email(crm_users: DataFrame) -> DataFrame:
 def _one_psa_user_per_email(psa_users: DataFrame) -> DataFrame:
     chosen = (
         psa_users.where(F.col("email").isNotNull())
-        .withColumn("_key", F.lower("email"))
+        .withColumn("_key", email_key("email"))
         .groupBy("_key")
         .agg(F.min_by(F.struct("ml_user_id", "full_name", "email", "job_title"), F.col("ml_user_id")).alias("u"))
     )

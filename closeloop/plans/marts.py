@@ -71,6 +71,18 @@ def workspace_rollups(workspaces: DataFrame, time_with_lead: DataFrame, stories:
     return out.drop("_t_ws", "_s_ws")
 
 
+# Columns of the fact that come from the time and task measures of workspaces.
+MEASURE_COLUMNS = {
+    "project_total_hours", "project_billable_hours", "project_non_billable_hours", "project_revenue",
+    "project_cost", "project_gross_margin", "project_billability_pct", "project_avg_bill_rate",
+    "project_avg_cost_rate", "project_team_size", "project_first_time_entry", "project_last_time_entry",
+    "project_active_span_days", "project_lead_name", "project_lead_title", "project_lead_hours",
+    "project_total_tasks", "project_completed_tasks", "project_in_progress_tasks",
+    "project_task_completion_pct", "project_estimated_hours", "revenue_realization_pct", "margin_pct",
+    "project_health_status",
+}
+
+
 def project_health(workspaces_with_time: DataFrame, as_of: dt.date) -> DataFrame:
     """Per live workspace: overdue flag and the project dimension's health."""
     w = workspaces_with_time

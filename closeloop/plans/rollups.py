@@ -166,7 +166,7 @@ def _lead_columns() -> list[F.Column]:
     ]
 
 
-def workspace_time_rollup(entries: DataFrame) -> DataFrame:
+def workspace_time_rollup(entries: DataFrame, distinct_counts: bool = True) -> DataFrame:
     """Per workspace: counts, hours, money, per-entry rate means and dates,
     plus the project lead (``lead_user_id``, ``top_contributor_hours``).
 
@@ -175,7 +175,8 @@ def workspace_time_rollup(entries: DataFrame) -> DataFrame:
     hours, ties to the smaller id; any entry without a user makes the lead
     unknown (NULL).
 
-    Two reads of the time entries, both aggregated map-side before any
+    Without ``distinct_counts`` the number of entries and of days worked is left
+    out, and the entries are read once. With it there are two reads, both aggregated map-side before any
     shuffle, so even the hottest workspace is pre-reduced in every task:
 
     - integer sums per (workspace, user), which then fold per workspace into
@@ -228,12 +229,12 @@ def workspace_time_rollup(entries: DataFrame) -> DataFrame:
         N.dollars_from_minute_cent_sums("_mr", "_fr").alias("_rev"),
         N.dollars_from_minute_cent_sums("_mc", "_fc").alias("_cost"),
     )
-    agg = distinct.join(per_ws, distinct["workspace_id"] == per_ws["_ws"], "inner")
+    counts = ["total_time_entries", "days_worked"] if distinct_counts else []
+    agg = distinct.join(per_ws, distinct["workspace_id"] == per_ws["_ws"], "inner") if distinct_counts else per_ws
     return agg.select(
-        "workspace_id",
-        "total_time_entries",
+        F.col("_ws").alias("workspace_id"),
+        *counts,
         "unique_contributors",
-        "days_worked",
         rounded("_h", 2).alias("total_hours"),
         rounded("_bh", 2).alias("billable_hours"),
         rounded("_nbh", 2).alias("non_billable_hours"),
@@ -338,7 +339,7 @@ def account_deal_stats(deals: DataFrame) -> DataFrame:
         "open_opportunities",
         F.col("total_won_revenue").cast("decimal(38,2)"),
         F.col("open_pipeline_value").cast("decimal(38,2)"),
-        N.ratio("_won_sum", "_won_n", 10).cast("double").alias("avg_won_deal_size"),
+        F.try_divide(F.col("_won_sum").cast("double"), F.col("_won_n")).alias("avg_won_deal_size"),
         N.ratio("won_opportunities", "_closed", 2, factor=100).alias("win_rate_pct"),
     )
 
@@ -355,7 +356,7 @@ def product_sales_stats(lines: DataFrame) -> DataFrame:
     return agg.select(
         "product_id", "times_sold", "unique_opportunities", "total_revenue",
         "total_quantity_sold",
-        N.ratio("_s_up", "_c_up", 10).cast("double").alias("avg_selling_price"),
+        F.try_divide(F.col("_s_up").cast("double"), F.col("_c_up")).alias("avg_selling_price"),
     )
 
 

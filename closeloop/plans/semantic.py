@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closeloop.functions import numeric as N
+from closeloop.plans.marts import MEASURE_COLUMNS
 from closeloop.functions.rules import is_at_risk
 from closeloop.plans.star import Star
 
@@ -151,6 +152,11 @@ FILTER_NAMES = tuple(
 )
 
 
+# Metrics and filters that use no time or task measure of a project.
+SALES_METRICS = {"total_deal_value", "deal_count", "won_deal_count", "win_rate_pct", "avg_deal_size", "avg_days_to_kickoff"}
+SALES_FILTERS = {"won_deals", "open_deals", "lost_deals", "has_project", "new_business", "renewals"}
+
+
 def metric_columns(where: Column | None = None) -> dict[str, Column]:
     """The twelve named metrics as aggregate Columns over fact rows, each
     restricted to rows where ``where`` holds (all rows when None). Nothing is
@@ -168,11 +174,11 @@ def metric_columns(where: Column | None = None) -> dict[str, Column]:
         "total_project_revenue": rev.cast("double"),
         "total_project_cost": cost.cast("double"),
         "total_gross_margin": (rev - cost).cast("double"),
-        "avg_margin_pct": F.avg(only(F.col("margin_pct"))).cast("double"),
+        "avg_margin_pct": N.unrounded_mean(only(F.col("margin_pct"))),
         "deal_count": rows.cast("bigint"),
         "won_deal_count": F.sum(only(won_flag)).cast("bigint"),
         "win_rate_pct": F.avg(only(closed_score)).cast("double"),
-        "avg_deal_size": F.avg(only(F.col("deal_amount"))).cast("double"),
+        "avg_deal_size": N.unrounded_mean(only(F.col("deal_amount"))),
         "total_hours_delivered": F.sum(only(F.col("project_total_hours"))).cast("double"),
         "avg_team_size": F.avg(only(F.col("project_team_size"))).cast("double"),
         "avg_days_to_kickoff": F.avg(only(F.col("days_close_to_kickoff"))).cast("double"),
@@ -250,10 +256,12 @@ class SemanticModel:
         raise KeyError(f"unknown filter {name!r}")
 
     # -- composition -------------------------------------------------------
-    def widened(self, fields: list[Field]) -> tuple[DataFrame, dict[Field, Column]]:
+    def widened(self, fields: list[Field], measured: bool = False) -> tuple[DataFrame, dict[Field, Column]]:
         """The fact left-joined to exactly the dimensions ``fields`` touch,
-        with a column expression for each field."""
-        fact = self.star.fact_deal_delivery.alias(FACT)
+        with a column expression for each field. The fact's time and task measures
+        are computed only if a field needs them or ``measured`` is set."""
+        measured = measured or any(f.table == FACT and f.column in MEASURE_COLUMNS for f in fields)
+        fact = (self.star if measured else self.star.without_measures).fact_deal_delivery.alias(FACT)
         df = fact
         exprs: dict[Field, Column] = {}
         joined: set[str] = set()
@@ -277,7 +285,9 @@ class SemanticModel:
         """One row per tuple of ``dimensions`` (one total row with none), with
         the named metrics over the fact rows that pass every named filter."""
         dims = [self.resolve_field(d) for d in dimensions]
-        df, exprs = self.widened(dims)
+        measured = (not SALES_METRICS.issuperset(map(self.resolve_metric, metrics))
+                    or not SALES_FILTERS.issuperset(map(self.resolve_filter, filters or [])))
+        df, exprs = self.widened(dims, measured)
         preds = named_filters()
         for f in filters or []:
             df = df.where(preds[self.resolve_filter(f)])
@@ -343,6 +353,7 @@ class SemanticModel:
         The dimension keys are counted the same way, and one full join of the
         two key sets on (relationship, key) yields every count in a single
         aggregation. Keys compare as strings (the project key is a number)."""
+        self = SemanticModel(self.star.without_measures)  # keys only
         rels = list(RELATIONSHIPS.items())
         pairs = ", ".join(f"'{rel}', CAST({fact_key} AS STRING)" for rel, (fact_key, _, _) in rels)
         f = (

@@ -12,6 +12,7 @@ import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from closeloop.plans import identity, marts, rollups, staging
 from closeloop.sources.raw import RawTables
@@ -96,7 +97,7 @@ class Star:
     @cached_property
     def time_rollup(self) -> DataFrame:
         """Time totals and lead (with name and title) per workspace."""
-        return rollups.with_lead_names(rollups.workspace_time_rollup(self.time_entry_measures), self.stg_psa_user)
+        return rollups.with_lead_names(rollups.workspace_time_rollup(self.time_entry_measures, distinct_counts=False), self.stg_psa_user)
 
     @cached_property
     def workspace_time_totals(self) -> DataFrame:
@@ -130,6 +131,16 @@ class Star:
     def workspace_rollups(self) -> DataFrame:
         return marts.workspace_rollups(self.stg_workspace, self.time_rollup, self.story_summary)
 
+    @cached_property
+    def without_measures(self) -> "Star":
+        """The same star with the time and task measures of workspaces and people left
+        NULL, for jobs that use none of them: Spark drops the joins with the empty
+        rollups, so time entries and tasks are not read."""
+        out = Star(self.raw, self.as_of)
+        for name in ("time_rollup", "story_summary", "user_utilization"):
+            out.__dict__[name] = getattr(self, name).where(F.lit(False))
+        return out
+
     # -- marts -------------------------------------------------------------
     @cached_property
     def dim_customer(self) -> DataFrame:

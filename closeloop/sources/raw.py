@@ -22,12 +22,13 @@ class RawTables:
     """The ten raw tables under ``root``, optionally cut at a landing time.
 
     ``landed_until`` keeps only rows whose ``_fivetran_synced`` is at or before
-    that instant; it lets a build see the tables as they were at a cut-off.
+    that instant, one for all tables or one per table; it lets a build see the
+    tables as they were at a cut-off.
     """
 
     spark: SparkSession
     root: str
-    landed_until: dt.datetime | None = None
+    landed_until: dt.datetime | dict[str, dt.datetime | None] | None = None
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}.parquet"
@@ -36,8 +37,9 @@ class RawTables:
         if name not in RAW_SCHEMAS:
             raise KeyError(f"unknown raw table {name!r}")
         df = self.spark.read.schema(RAW_SCHEMAS[name]).parquet(self.path(name))
-        if self.landed_until is not None:
-            df = df.where(F.col(LANDED_AT) <= F.lit(self.landed_until))
+        until = self.landed_until.get(name) if isinstance(self.landed_until, dict) else self.landed_until
+        if until is not None:
+            df = df.where(F.col(LANDED_AT) <= F.lit(until))
         return df
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -45,7 +47,7 @@ class RawTables:
             return self.table(name)
         raise AttributeError(name)
 
-    def until(self, cutoff: dt.datetime | None) -> "RawTables":
+    def until(self, cutoff: dt.datetime | dict[str, dt.datetime | None] | None) -> "RawTables":
         return RawTables(self.spark, self.root, cutoff)
 
 

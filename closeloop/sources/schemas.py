@@ -97,6 +97,11 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
         ("start_date", _D), ("due_date", _D), ("created_at", _TS),
         ("_fivetran_deleted", _B), ("_fivetran_synced", _TS),
     ),
+    "sales_quota": _schema(
+        ("id", _L), ("owner_id", _S), ("fiscal_year", _I), ("fiscal_quarter", _I),
+        ("quota_amount", _MONEY), ("currency_iso_code", _S), ("created_date", _TS),
+        ("is_deleted", _B), ("_fivetran_synced", _TS),
+    ),
 }
 
 # Soft-delete flag of each raw table; None where the table has none.
@@ -113,5 +118,6 @@ DELETE_FLAGS: dict[str, str | None] = {
     "psa_story": "_fivetran_deleted",
 }
 
-RAW_TABLES: tuple[str, ...] = tuple(RAW_SCHEMAS)
+# The landing tables that the star schema is built from.
+RAW_TABLES: tuple[str, ...] = tuple(DELETE_FLAGS)
 LANDED_AT = "_fivetran_synced"

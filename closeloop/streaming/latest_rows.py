@@ -43,9 +43,14 @@ class LatestRowsSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         snaps = self.snapshots
-        if snaps.is_committed(batch_id):
+        # Batches are numbered per stream: with a new checkpoint folder, numbers start
+        # again at 0, but the stream has a new id and its rows are merged once more.
+        stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or "direct"
+        name = f"{stream}-{batch_id}"
+        if snaps.holds(name):
             return  # replay of a batch already applied
         previous = snaps.latest()
+        version = 0 if previous is None else previous + 1
         incoming = latest_per_key(batch, self.key)
         if previous is None:
             merged = incoming
@@ -60,11 +65,11 @@ class LatestRowsSink:
             untouched = state.join(keys, on, "left_anti")
             touched = state.join(keys, on, "left_semi").unionByName(incoming)
             merged = untouched.unionByName(latest_per_key(touched, self.key))
-        snaps.write(STATE, batch_id, merged)
-        state = snaps.read(STATE, batch_id)
-        for name, build in self.outputs.items():
-            snaps.write(name, batch_id, build(state))
-        snaps.commit(batch_id)
+        snaps.write(STATE, version, merged)
+        state = snaps.read(STATE, version)
+        for output, build in self.outputs.items():
+            snaps.write(output, version, build(state))
+        snaps.commit(version, name)
 
 
 def run_latest_rows_stream(

@@ -3,8 +3,8 @@
 A streaming micro-batch may be replayed after a failure (Spark re-runs the
 last uncommitted batch with the same ``batch_id``). To make the sinks exact,
 each batch writes complete new versions of its tables under
-``<root>/<table>/v=<batch_id>`` and only then writes a commit marker
-``<root>/_commits/<batch_id>``. Readers use the newest committed version, so
+``<root>/<table>/v=<version>`` and only then writes a commit marker
+``<root>/_commits/<version>``, whose name may also carry the batch it holds. Readers use the newest committed version, so
 a half-written batch is invisible, and replaying a batch overwrites its own
 uncommitted files and commits once. Paths go through the Hadoop file system
 API, so the root may be any shared file system the cluster can reach.
@@ -28,17 +28,19 @@ class Snapshots:
         return self._Path(f"{self.root}/_commits")
 
     def committed(self) -> list[int]:
+        return sorted(int(name.partition(".")[0]) for name in self._markers())
+
+    def _markers(self) -> list[str]:
         p = self._commits()
-        if not self._fs.exists(p):
-            return []
-        return sorted(int(s.getPath().getName()) for s in self._fs.listStatus(p))
+        return [s.getPath().getName() for s in self._fs.listStatus(p)] if self._fs.exists(p) else []
 
     def latest(self) -> int | None:
         c = self.committed()
         return c[-1] if c else None
 
-    def is_committed(self, version: int) -> bool:
-        return self._fs.exists(self._Path(f"{self.root}/_commits/{version}"))
+    def holds(self, batch: str) -> bool:
+        """Whether a committed version was made from the batch of that name."""
+        return any(name.partition(".")[2] == batch for name in self._markers())
 
     def path(self, table: str, version: int) -> str:
         return f"{self.root}/{table}/v={version}"
@@ -46,9 +48,10 @@ class Snapshots:
     def write(self, table: str, version: int, df: DataFrame) -> None:
         df.write.mode("overwrite").parquet(self.path(table, version))
 
-    def commit(self, version: int) -> None:
+    def commit(self, version: int, batch: str = "") -> None:
         self._fs.mkdirs(self._commits())
-        self._fs.create(self._Path(f"{self.root}/_commits/{version}"), True).close()
+        name = f"{version}.{batch}" if batch else f"{version}"
+        self._fs.create(self._Path(f"{self.root}/_commits/{name}"), True).close()
 
     def read(self, table: str, version: int | None = None) -> DataFrame | None:
         v = self.latest() if version is None else version

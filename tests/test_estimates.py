@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from closeloop import jobs
+from closeloop.plans import estimates
 
 
 def test_unique_contributors_within_error(spark, mid_dir):
@@ -34,3 +35,9 @@ def test_deal_size_quantiles_rank_error(spark, mid_dir):
             slack = max(1, 0.01 * n)
             # The estimate's rank range (ties share a value) must reach p*n.
             assert below - slack <= p * n <= at_most + slack
+
+
+def test_teams_of_a_hundred_are_counted_almost_exactly(spark):
+    entries = spark.range(200_000).selectExpr("id div 100 AS workspace_id", "id * 7919 AS user_id")
+    found = estimates.approx_unique_contributors(entries)
+    assert found.where("abs(approx_contributors - 100) > 1").count() == 0

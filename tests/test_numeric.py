@@ -3,12 +3,14 @@
 from decimal import Decimal
 from fractions import Fraction
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pyspark.sql import functions as F
 
 from closeloop.functions import numeric as N
+from closeloop.plans import rollups
 
 
 def round_fraction(q: Fraction, places: int) -> Decimal:
@@ -73,3 +75,17 @@ def test_minute_sums_equal_sums_of_rounded_hours(spark, rows):
              zip([r for r in rows if r[0] is not None], hours) if c is not None]
     assert got["hours"] == (sum(hours) if hours else None)
     assert got["money"] == (sum(money) if money else None)
+
+
+def test_large_and_repeating_means(spark):
+    rows = [(1, Decimal(1_400_000_000)), (1, Decimal(1_600_000_000)), (2, Decimal(1)), (2, Decimal(1)), (2, Decimal(2)), (3, None)]
+    deals = spark.createDataFrame([(a, x, True, True, "o") for a, x in rows], "account_id int, amount decimal(18,2), is_won boolean, is_closed boolean, owner string")
+    found = {r.account_id: r.avg_won_deal_size for r in rollups.account_deal_stats(deals).collect()}
+    assert found == {1: 1_500_000_000.0, 2: 4 / 3, 3: None}
+    means = {r[0]: r[1] for r in deals.groupBy("account_id").agg(N.unrounded_mean("amount")).collect()}
+    assert means == found
+
+
+def test_ratio_too_large_for_its_type_raises(spark):
+    with pytest.raises(Exception, match="out of range"):
+        spark.range(1).select(N.ratio(F.lit(Decimal(1_500_000_000)), F.lit(Decimal(1)), 10)).collect()

@@ -98,3 +98,15 @@ def test_deal_upsert_matches_staging(spark, odd_dir):
     assert len(got) > 0
     assert not diff(got, expected)
     assert pq is not None
+
+
+def test_new_checkpoint_folder_loses_nothing(spark):
+    base = tempfile.mkdtemp(prefix="closeloop-test-checkpoint-")
+    src, day = f"{base}/source", dt.date(2024, 2, 1)
+    os.makedirs(src)
+    _write(spark, [_entry(1, 10, day, 60, dt.datetime(2024, 3, 1))], src, "part1")
+    time_entries.run_time_entry_stream(spark, src, f"{base}/state", f"{base}/first", max_files_per_trigger=1)
+    _write(spark, [_entry(2, 10, day, 30, dt.datetime(2024, 3, 2))], src, "part2")
+    snaps = time_entries.run_time_entry_stream(spark, src, f"{base}/state", f"{base}/second", max_files_per_trigger=1)
+    (row,) = snaps.read(time_entries.TOTALS).collect()
+    assert (row["entries"], row["total_minutes"]) == (2, 90)
