@@ -202,10 +202,12 @@ def _classes(documents: DataFrame, similarity: float) -> DataFrame:
     members = stored(_sketches(texts, idf))
     # One row per distinct text stands for its copies.
     chosen = members.groupBy("node").agg(F.min("doc_id").alias("least"), F.first("draws").alias("draws"), F.first("bands").alias("bands"))
-    spread = chosen.select("node", "least", "draws", "bands", F.posexplode("bands").alias("band", "key"))
-    first = (spread.groupBy("band", "key").agg(F.count("*").alias("n"), F.min_by(F.struct("node", "draws"), F.xxhash64("node", "band")).alias("other"))
+    spread = chosen.select("node", F.posexplode("bands").alias("band", "key"))
+    first = (spread.groupBy("band", "key").agg(F.count("*").alias("n"), F.min_by("node", F.xxhash64("node", "band")).alias("first"))
              .where("n > 1"))
-    buckets = stored(spread.join(first, ["band", "key"]))
+    # Draws are wide: only texts that share a bucket carry them on.
+    leaders = chosen.select(F.col("node").alias("first"), F.struct("node", "draws").alias("other"))
+    buckets = stored(spread.join(first, ["band", "key"]).join(chosen, "node").join(leaders, "first").drop("first"))
     used = buckets.select("node", F.col("least").alias("doc_id")).distinct()
     candidates = stored(texts.join(used, (texts["node"] == used["node"]) & texts["doc_id"].eqNullSafe(used["doc_id"]))
                         .select(texts["node"], "text").dropDuplicates(["node"]))
