@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closeloop.functions import rules as R
-from closeloop.plans import analyses, audits, estimates, hierarchy, identity, marts, planning
+from closeloop.plans import analyses, audits, baskets, billing, estimates, hierarchy, identity, marts, planning
 from closeloop.plans.semantic import SemanticModel
 from closeloop.plans.star import Star
 
@@ -282,6 +282,30 @@ def project_budget_burn(spark: SparkSession, root: str) -> DataFrame:
     return planning.project_budget_burn(s.stg_workspace, s.time_rollup, s.story_summary)
 
 
+def monthly_delivery_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Per calendar month: what was sold, what was delivered on it, and the sold work not yet delivered."""
+    s = _star(spark, root)
+    return billing.monthly_delivery_backlog(s.stg_opportunity, s.stg_workspace, s.time_entry_measures)
+
+
+def unbilled_time_aging(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
+    """Per project: approved billable time not yet invoiced, by age, for finance to bill."""
+    s = _star(spark, root, as_of)
+    return billing.unbilled_time_aging(s.raw.table("psa_time_entry"), s.stg_workspace, s.stg_opportunity, s.stg_account, s.as_of)
+
+
+def deal_line_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Per deal: the sold amount against the plain total of its lines, each counted once."""
+    s = _star(spark, root)
+    return baskets.deal_line_reconciliation(s.stg_opportunity, s.stg_line_item)
+
+
+def products_sold_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of products won in one deal, and how much more often than chance, to guide bundles."""
+    s = _star(spark, root)
+    return baskets.products_sold_together(s.stg_opportunity, s.stg_line_item, s.stg_product)
+
+
 # -- semantic model -----------------------------------------------------------------
 
 def semantic_rows(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
@@ -319,6 +343,12 @@ def metrics_by_time_dimension(spark: SparkSession, root: str, as_of: AsOf = None
     return SemanticModel(_star(spark, root, as_of)).metrics_by_time(time_field)
 
 
+def metrics_by_dimension_date(spark: SparkSession, root: str, as_of: AsOf = None,
+                              time_field: str = "dim_customer.created_date") -> DataFrame:
+    """The twelve named metrics per date of a customer or project, such as bookings by customer age."""
+    return SemanticModel(_star(spark, root, as_of)).metrics_by_dimension_date(time_field)
+
+
 def metrics_by_named_filter(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFrame:
     """For each named filter, the rows it keeps and the twelve metrics over them."""
     return SemanticModel(_star(spark, root, as_of)).metrics_by_filter()
@@ -374,6 +404,12 @@ def manager_chain(spark: SparkSession, root: str) -> DataFrame:
     return hierarchy.manager_chain(_star(spark, root).stg_crm_user)
 
 
+def sales_team_bookings(spark: SparkSession, root: str) -> DataFrame:
+    """Per sales manager: size and deals of everyone below them, for forecast reviews at every level."""
+    s = _star(spark, root)
+    return hierarchy.sales_team_bookings(s.stg_crm_user, s.stg_opportunity)
+
+
 def approx_unique_contributors(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct people logging live time per workspace, for very large tables."""
     return estimates.approx_unique_contributors(_star(spark, root).stg_time_entry)

@@ -78,3 +78,43 @@ def walk_to_top(nodes: DataFrame, id_col: str, next_col: str) -> DataFrame:
         F.col("depth").cast("int").alias("depth"),
         (~resolved).alias("in_loop"),
     )
+
+
+def _loops(links: DataFrame) -> DataFrame:
+    """``(id, loop)`` for the nodes on a loop of ``(id, next)`` links; a loop is named
+    by its least id. A pointer that has covered as many steps as there are nodes left
+    can only point into a loop."""
+    state = links.where("next IS NOT NULL").select("id", F.col("next").alias("jump"), F.col("id").alias("least")).checkpoint()
+    covered, bound = 1, None
+    while pending := state.count():
+        bound = min(bound or pending + covered, pending + covered)
+        if covered >= bound:
+            break
+        ahead = state.select(F.col("id").alias("jump"), F.col("jump").alias("further"), F.col("least").alias("other"))
+        state = state.join(ahead, "jump").select("id", F.col("further").alias("jump"), F.least("least", "other").alias("least")).checkpoint()
+        covered *= 2
+    return state.join(state.select(F.col("jump").alias("id")).distinct(), "id").select("id", F.col("least").alias("loop"))
+
+
+def totals_below(nodes: DataFrame, values: list[str]) -> DataFrame:
+    """Sum ``values`` over each node and all nodes whose links lead to it.
+
+    ``nodes`` has one row per ``id``, with ``next`` as in :func:`walk_to_top`. The nodes
+    of a loop lead to each other, so they count as one and share its totals. In each
+    round a node passes the total of the levels it has covered to the node its pointer
+    reaches, and the pointer doubles its distance: rows stay one per node, and the
+    number of rounds is the logarithm of the depth.
+    """
+    checkpoint_dir(nodes.sparkSession)
+    loops = _loops(nodes.select("id", "next"))
+    named = nodes.join(loops, "id", "left").withColumn("group", F.coalesce("loop", "id")).checkpoint()
+    above = named.select(F.col("id").alias("next"), F.col("group").alias("jump"))
+    sums = [F.sum(v).alias(v) for v in values]
+    state = (named.join(above, "next", "left").groupBy("group")
+             .agg(F.max(F.when(F.col("loop").isNull(), F.col("jump"))).alias("jump"), *sums).checkpoint())
+    while not state.where("jump IS NOT NULL").isEmpty():
+        ahead = state.select(F.col("group").alias("jump"), F.col("jump").alias("further"))
+        passed = state.where("jump IS NOT NULL").select(F.col("jump").alias("group"), *values)
+        total = state.select("group", *values).unionByName(passed).groupBy("group").agg(*sums)
+        state = state.select("group", "jump").join(ahead, "jump", "left").select("group", F.col("further").alias("jump")).join(total, "group").checkpoint()
+    return named.select("id", "group").join(state, "group").select("id", *values)

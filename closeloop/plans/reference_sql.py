@@ -867,6 +867,79 @@ UNION ALL SELECT 'dim_project', count(*) FROM dim_project
 UNION ALL SELECT 'fact_deal_delivery', count(*) FROM fact_deal_delivery""")
 
 
+DEAL_LINE_RECONCILIATION_SQL = _on_star("""
+SELECT d.opportunity_id, d.amount, count(l.line_item_id), coalesce(sum(l.total_price), 0) AS line_total,
+       d.amount - coalesce(sum(l.total_price), 0) AS amount_gap
+FROM stg_opportunity d LEFT JOIN stg_line_item l USING (opportunity_id) GROUP BY d.opportunity_id, d.amount""")
+
+PRODUCTS_SOLD_TOGETHER_SQL = _on_star("""
+SELECT p.a, p.b, x.product_name, y.product_name, p.n, p.na, p.nb, p.n * p.total / (p.na * p.nb) AS lift
+FROM (
+  WITH basket AS (
+    SELECT DISTINCT opportunity_id AS deal, product_id AS product FROM stg_line_item
+    WHERE product_id IS NOT NULL AND opportunity_id IN (SELECT opportunity_id FROM stg_opportunity WHERE is_won))
+  SELECT s.product AS a, t.product AS b, count(*) AS n,
+         (SELECT count(*) FROM basket WHERE product = s.product) AS na,
+         (SELECT count(*) FROM basket WHERE product = t.product) AS nb,
+         CAST((SELECT count(DISTINCT deal) FROM basket) AS DOUBLE) AS total
+  FROM basket s JOIN basket t ON s.deal = t.deal AND s.product < t.product GROUP BY s.product, t.product) p
+LEFT JOIN stg_product x ON x.product_id = p.a LEFT JOIN stg_product y ON y.product_id = p.b""")
+
+MONTHLY_DELIVERY_BACKLOG_SQL = _on_star(f"""
+SELECT CAST(month AS DATE), count(won), coalesce(sum(amount), 0), {_r("coalesce(sum(hours), 0)", 2, "decimal")},
+       {_r("coalesce(sum(revenue), 0)", 2, "decimal")},
+       {_r("sum(coalesce(sum(amount), 0) - coalesce(sum(revenue), 0)) OVER (ORDER BY month)", 2, "decimal")}
+FROM (
+  WITH won AS (SELECT * FROM stg_opportunity WHERE is_won), event AS (
+    SELECT close_date AS day, 1 AS won, amount, NULL AS hours, NULL AS revenue FROM won
+    UNION ALL
+    SELECT date_performed, NULL, NULL, time_in_hours, revenue_dollars FROM stg_time_entry WHERE workspace_id IN (
+      SELECT workspace_id FROM stg_workspace WHERE linked_opportunity_id IN (SELECT opportunity_id FROM won)))
+  SELECT month, e.* FROM (SELECT unnest(generate_series(date_trunc('month', min(day)), date_trunc('month', max(day)), INTERVAL 1 MONTH)) AS month FROM event)
+  LEFT JOIN event e ON date_trunc('month', e.day) = month)
+GROUP BY month""")
+
+_UNBILLED_WORTH = "coalesce(time_in_minutes * rate_in_cents, 0)"
+
+
+def _unbilled(low: int, high: int) -> str:
+    within = f"date_diff('day', date_performed, {AS_OF}) BETWEEN {low} AND {high}"
+    return _ratio(f"sum(CASE WHEN {within} THEN {_UNBILLED_WORTH} ELSE 0 END)", "6000", 2)
+
+
+UNBILLED_TIME_AGING_SQL = _on_star(f"""
+SELECT e.workspace_id, w.project_name, a.account_name, e.hours, e.revenue, e.r30, e.r60, e.r90, e.older, e.oldest
+FROM (
+  SELECT workspace_id, {_ratio("sum(time_in_minutes)", "60", 2)} AS hours, {_unbilled(0, 1000000)} AS revenue, {_unbilled(0, 30)} AS r30,
+         {_unbilled(31, 60)} AS r60, {_unbilled(61, 90)} AS r90, {_unbilled(91, 1000000)} AS older, min(date_performed) AS oldest
+  FROM (SELECT * FROM psa_time_entry QUALIFY row_number() OVER (PARTITION BY id ORDER BY _fivetran_synced DESC) = 1)
+  WHERE NOT _fivetran_deleted AND billable AND approved AND NOT is_invoiced AND date_performed <= {AS_OF}
+  GROUP BY workspace_id) e
+LEFT JOIN stg_workspace w USING (workspace_id)
+LEFT JOIN stg_opportunity d ON d.opportunity_id = w.linked_opportunity_id
+LEFT JOIN stg_account a ON a.account_id = d.account_id""")
+
+SALES_TEAM_BOOKINGS_SQL = _on_star("""
+SELECT t.manager, any_value(m.full_name), any_value(r.reports), count(DISTINCT t.member), count(d.opportunity_id),
+       count(CASE WHEN d.is_won THEN 1 END), coalesce(sum(CASE WHEN d.is_won THEN d.amount END), 0),
+       coalesce(sum(CASE WHEN NOT d.is_closed THEN d.amount END), 0)
+FROM (
+  WITH RECURSIVE team(manager, member) AS (
+    SELECT sf_user_id, sf_user_id FROM stg_crm_user
+    UNION
+    SELECT t.manager, u.sf_user_id FROM team t JOIN stg_crm_user u ON u.manager_id = t.member)
+  SELECT * FROM team) t
+JOIN stg_crm_user m ON m.sf_user_id = t.manager
+JOIN (SELECT manager_id, count(*) AS reports FROM stg_crm_user WHERE manager_id <> sf_user_id GROUP BY manager_id) r ON r.manager_id = t.manager
+LEFT JOIN stg_opportunity d ON d.owner_id = t.member
+GROUP BY t.manager""")
+
+METRICS_BY_DIMENSION_DATE_SQL = _on_star(f"""
+SELECT c.period, {_METRICS} FROM fact_deal_delivery f
+LEFT JOIN (SELECT account_id AS customer, CAST(created_date AS DATE) AS period FROM dim_customer) c ON c.customer = f.account_id
+GROUP BY c.period""")
+
+
 def _layer(select: str) -> str:
     return _on_star(select)
 
@@ -926,4 +999,10 @@ REFERENCE_SQL: dict[str, str] = {
     "deal_stream_upsert": DEAL_STREAM_UPSERT_SQL,
     "star_refresh": STAR_REFRESH_SQL,
     "star_incremental_refresh": STAR_REFRESH_SQL,
+    "deal_line_reconciliation": DEAL_LINE_RECONCILIATION_SQL,
+    "products_sold_together": PRODUCTS_SOLD_TOGETHER_SQL,
+    "monthly_delivery_backlog": MONTHLY_DELIVERY_BACKLOG_SQL,
+    "unbilled_time_aging": UNBILLED_TIME_AGING_SQL,
+    "sales_team_bookings": SALES_TEAM_BOOKINGS_SQL,
+    "metrics_by_dimension_date": METRICS_BY_DIMENSION_DATE_SQL,
 }

@@ -120,6 +120,12 @@ TIME_FIELDS = (
     "project_due_date", "project_first_time_entry", "project_last_time_entry",
 )
 
+# Date fields of the dimensions usable as a time dimension, by table.
+DIMENSION_DATES = {
+    "customer": ("created_date", "last_activity_date"),
+    "project": ("start_date", "due_date", "first_time_entry_date", "last_time_entry_date"),
+}
+
 METRIC_NAMES = (
     "total_deal_value", "total_project_revenue", "total_project_cost", "total_gross_margin",
     "avg_margin_pct", "deal_count", "won_deal_count", "win_rate_pct", "avg_deal_size",
@@ -324,6 +330,23 @@ class SemanticModel:
             *[cols[m].alias(m) for m in METRIC_NAMES]
         )
 
+    def metrics_by_dimension_date(self, time_field: str = "customer.created_date") -> DataFrame:
+        """The metrics per day of a date that a dimension holds; fact rows without one
+        share the period NULL."""
+        field = self.resolve_field(time_field)
+        if field.column not in DIMENSION_DATES.get(field.table, ()):
+            raise ValueError(f"{time_field!r} is not a date field of a dimension")
+        if field.table == "customer":
+            dimension = self.star.stg_account  # the dates need no deal counts
+        else:
+            timed = field.column.endswith("time_entry_date")
+            dimension = (self.star if timed else self.star.without_measures).dim_project
+        key = TABLES[field.table][1]
+        dates = dimension.select(F.col(key).alias("_key"), F.to_date(field.column).alias("period"))
+        cols = metric_columns()
+        fact = self.star.fact_deal_delivery
+        return fact.join(dates, fact[key] == dates["_key"], "left").groupBy("period").agg(*[cols[m].alias(m) for m in METRIC_NAMES])
+
     def metrics_by_filter(self) -> DataFrame:
         """All eight filters in one pass over the fact: each metric is
         aggregated conditionally per filter, then the single wide row is

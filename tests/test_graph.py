@@ -2,7 +2,7 @@
 
 import random
 
-from closeloop.operators.graph import walk_to_top
+from closeloop.operators.graph import totals_below, walk_to_top
 
 
 def brute(nodes: dict) -> dict:
@@ -67,3 +67,19 @@ def test_manager_chain_self_managed_is_top(spark):
     got = {r["sf_user_id"]: tuple(r)[1:] for r in manager_chain(users).collect()}
     assert got == {"u1": ("u1", 0, False), "u2": ("u1", 1, False), "u3": (None, None, True),
                    "u4": (None, None, True), "u5": ("u5", 0, False), "u6": ("u6", 0, False)}
+
+
+def test_totals_below_match_brute_force(spark):
+    cases = [random_forest(60, 1), random_forest(40, 5), {f"c{i}": f"c{i + 1}" if i < 30 else None for i in range(31)},
+             {"a": "b", "b": "c", "c": "a", "d": "a", "e": "d", "f": "f", "g": None}]
+    for nodes in cases:
+        expected = dict.fromkeys(nodes, 0)
+        for i, start in enumerate(nodes):
+            reached, at = set(), start
+            while at is not None and at not in reached:
+                reached.add(at)
+                at = nodes[at]
+            for x in reached:
+                expected[x] += i + 1
+        rows = spark.createDataFrame([(x, up, i + 1) for i, (x, up) in enumerate(nodes.items())], "id string, next string, weight long")
+        assert {r["id"]: r["weight"] for r in totals_below(rows, ["weight"]).collect()} == expected

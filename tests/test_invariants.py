@@ -55,3 +55,16 @@ def test_plan_has_no_python_udf_or_cartesian_product(spark, small_dir, name):
     plan = getattr(jobs, name)(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan, f"{name}: {bad}"
+
+
+def test_last_backlog_is_all_sold_minus_all_delivered(spark, odd_dir):
+    rows = jobs.monthly_delivery_backlog(spark, odd_dir).orderBy("month").collect()
+    assert float(rows[-1]["backlog"]) == pytest.approx(float(sum(r["booked_amount"] - r["delivered_revenue"] for r in rows)), abs=0.01 * len(rows))
+
+
+@pytest.mark.parametrize("field", ["dim_customer.last_activity_date", "dim_project.start_date", "dim_project.last_time_entry_date"])
+def test_metrics_by_dimension_date_sum_to_totals(spark, odd_dir, field):
+    names = ("total_deal_value", "total_project_revenue", "deal_count", "total_hours_delivered")
+    total = jobs.metric_totals(spark, odd_dir).first()
+    sums = jobs.metrics_by_dimension_date(spark, odd_dir, time_field=field).agg(*[F.sum(c).alias(c) for c in names]).first()
+    assert [sums[c] for c in names] == pytest.approx([total[c] for c in names])
