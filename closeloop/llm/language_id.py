@@ -3,7 +3,7 @@
 Every language has an interpolated Kneser-Ney model of character 4-grams inside
 words. The grams of all languages share sorted key arrays, so one binary search
 gives a character's log-probability in every language. The language with the
-lowest cross-entropy per character wins; a text whose cross-entropy is above what
+lowest cross-entropy per character wins; a text whose cross-entropy is far above what
 that language's own documents show is rejected.
 """
 
@@ -26,6 +26,7 @@ from closeloop.llm.texts import chunks
 ORDER = 4
 DISCOUNT = 0.75
 SAMPLE_DOCUMENTS = 2000
+MARGIN = 1.0  # nats per character above a language's own documents before a text is rejected
 CACHE_WORDS = 150_000
 UNKNOWN = "und"
 
@@ -141,7 +142,8 @@ def fit_languages(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS)
 
     About ``sample_documents`` whole documents of each language are used, chosen by a
     hash of doc_id. That bounds the model, whatever the corpus holds. The limit for
-    rejection is the cross-entropy that one in a thousand of these documents exceeds.
+    rejection lies MARGIN above the cross-entropy that one in a thousand of these
+    documents exceeds, so that unusual texts of a language stay.
     """
     labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "text", "lang")
     shares = {r["lang"]: sample_documents / r["count"] for r in labelled.groupBy("lang").count().collect()}  # a row per language
@@ -179,7 +181,7 @@ def fit_languages(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS)
     limits = sample.mapInArrow(entropies, "best long, h double").groupBy("best").agg(F.percentile_approx("h", 0.999, 10000).alias("h")).collect()
     model.limits = np.full(len(model.languages), np.inf)
     for row in limits:
-        model.limits[row["best"]] = row["h"]
+        model.limits[row["best"]] = row["h"] + MARGIN
     return model
 
 

@@ -18,11 +18,13 @@ def test_held_out_texts_are_recognised_and_strange_ones_rejected(spark):
     model = fit_languages(spark.createDataFrame([*rows, (1000, None, "aa"), (1001, "ka to", None)], "doc_id long, text string, lang string"))
     assert model.languages == list(SYLLABLES)
     tests = [(i, sentence(lang, f"new{i}"), lang) for i, lang in enumerate(list(SYLLABLES) * 50)]
+    # Unusual texts stay: capitals with many marks, and two languages in one text.
+    tests += [(600, sentence("aa", "x").upper().replace(" ", "!! "), "aa"), (601, f"{sentence('bb', 'y', 60)} {sentence('cc', 'y', 6)}", "bb")]
     odd = [(900, None, None), (901, "", None), (902, "12 ½ !?", None), (903, "zxq wvp " * 40, None), (904, "ka" * 300_000, "aa")]
     table = spark.createDataFrame(tests + odd, "doc_id long, text string, lang string").withColumn("score", F.lit("clash"))
     found = {r.doc_id: r for r in identify_languages(table, model).collect()}
     assert sum(found[i].lang_pred == lang for i, _, lang in tests) >= 0.98 * len(tests)
-    assert sum(found[i].accepted for i, _, _ in tests) >= 0.98 * len(tests)
+    assert all(found[i].accepted for i, _, _ in tests)
     assert all((found[i].lang_pred, found[i].score, found[i].accepted) == ("und", 0.0, False) for i in (900, 901, 902))
     assert not found[903].accepted and found[904].lang_pred == "aa"
     assert all(0 <= r.score <= 1 for r in found.values())
