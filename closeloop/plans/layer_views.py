@@ -9,6 +9,8 @@ the current raw tables, and cost nothing until someone queries them.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import SparkSession
 
 from closeloop.functions import rules as R
@@ -189,5 +191,7 @@ def create_layer_views(spark: SparkSession, root: str, catalog_root: str) -> Non
     tables = {name: "parquet.`{}`".format(raw.path(name).replace("`", "``")) for name in RAW_TABLES}
     for schema, views in (("stg", {name: sql.format(**tables) for name, sql in STAGING.items()}), ("int", ROLLUPS)):
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}` LOCATION '{catalog_root}/{schema}'")
-        for name, sql in views.items():
-            spark.sql(f"CREATE OR REPLACE VIEW `{schema}`.{name} AS {sql}")
+        # Most of the time goes into reading the schemas of the files, so the views of a layer are made side by side.
+        statements = [f"CREATE OR REPLACE VIEW `{schema}`.{name} AS {sql}" for name, sql in views.items()]
+        with ThreadPoolExecutor(len(statements)) as pool:
+            list(pool.map(spark.sql, statements))
