@@ -4,16 +4,15 @@ The states are the empty context, single words and word pairs; an arc reads a wo
 and carries its smoothed probability, and a failure arc leads to the shorter context
 at a cost. A text is read once from left to right, from state to state.
 
-Word counts cover every word of the corpus and never sit in one place: documents are
-dealt into blocks, and each block receives the counts of its own words. Arcs are kept
-for n-grams that make up at least ``SHARE`` of all tokens, so there can be no more
-than ``1 / SHARE`` of them for each order, however large the corpus is.
+The model covers every word of the corpus, and every pair and triple of words that
+occurs at least ``LEAST`` times, whatever the size of the corpus. It never sits in one
+place: documents are dealt into blocks, and each block receives the part of the model
+that its own texts can reach.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +21,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from closeloop.llm.stored import stored
-from closeloop.llm.texts import SPACED_WORDS, chunks, word_hashes
+from closeloop.llm.texts import SPACED_WORDS, chunks, mix, word_hashes
 
-SHARE = 1e-6
+LEAST = 2
 DISCOUNT = 0.6
 BLOCK_BYTES = 16 << 20
-END = np.uint64(0xE0D0E0D0E0D0E0D1)
-RARE = -1  # index of words that no arc reads
+HELD = 3_000_000  # n-grams that a task gathers before it passes them on
+START, END = np.uint64(0x57A2757A2757A275), np.uint64(0xE0D0E0D0E0D0E0D1)
+NONE = np.uint64(0)  # suffix of single words
+_LEFT = 0x9E3779B97F4A7C15
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -37,171 +38,88 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words, splits[1:], END), splits + np.arange(len(splits))
 
 
-@dataclass
-class Automaton:
-    """Arcs of the empty state are the word counts of the block at hand; those of the
-    longer states are kept here in sorted arrays."""
-
-    total: int  # training tokens
-    distinct: int
-    discount: float
-    words: np.ndarray  # hashes of the words that arcs read, sorted
-    pairs: np.ndarray  # keys of word pairs: arcs from a word, and states
-    pair_logs: np.ndarray
-    triples: np.ndarray  # arcs from a pair: position of the pair, then the word
-    triple_logs: np.ndarray
-    word_failure: np.ndarray  # cost of leaving a word's state; the last entry is the start of a text
-    pair_failure: np.ndarray
-
-    def unigram(self, count: np.ndarray) -> np.ndarray:
-        """Discounted share of a word; what the discount frees is the probability
-        that the next word is new."""
-        if not self.total:
-            return np.zeros(len(count))
-        return np.log10(np.where(count > 0, np.maximum(count - self.discount, 1e-12), self.discount * self.distinct) / self.total)
-
-    def score(self, hashes: np.ndarray, splits: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """Log10 probability of each text from its tokens and their counts."""
-        n = len(self.words)
-        word = _find(self.words, hashes)
-        start = np.zeros(len(hashes) + 1, bool)
-        start[splits[:-1]] = True
-        start = start[:-1]
-        before = np.concatenate(([RARE], word[:-1]))
-        before[start] = n
-        pair = _find(self.pairs, _pair(before, word, n))
-        pair[(before == RARE) | (word == RARE)] = RARE
-        state = np.concatenate(([RARE], pair[:-1]))  # the pair just read, where that is a state
-        state[start] = RARE
-        triple = _find(self.triples, _pair(state, word, n))
-        triple[(state == RARE) | (word == RARE)] = RARE
-        # A missing arc costs the failure arc and is looked for in the shorter context.
-        logs = self.unigram(counts) + _at(self.word_failure, before)
-        logs = np.where(pair != RARE, _at(self.pair_logs, pair), logs) + _at(self.pair_failure, state)
-        logs = np.where(triple != RARE, _at(self.triple_logs, triple), logs)
-        return np.add.reduceat(logs, splits[:-1])
-
-
-def _pair(left: np.ndarray, right: np.ndarray, n: int) -> np.ndarray:
-    return left.astype(np.int64) * (n + 1) + right
-
-
-def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    if not len(keys):
-        return np.full(len(wanted), RARE, np.int64)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, at, RARE)
-
-
-def _at(values: np.ndarray, index: np.ndarray) -> np.ndarray:
-    """Values by index, and 0 where the index is RARE."""
-    return np.append(values, 0.0)[index]
-
-
-def _word_counts(blocks: DataFrame) -> DataFrame:
-    """``block, word, own, count, first``: for each block its distinct words with their
-    count in all training documents; ``first`` marks one row of each word."""
+def _joined(left: np.ndarray, suffix: np.ndarray) -> np.ndarray:
+    """Key of an n-gram from the keys of itself without its last and without its first word."""
+    return left * np.uint64(_LEFT) + mix(suffix)
+
+
+def _left(grams: np.ndarray, suffix: np.ndarray) -> np.ndarray:
+    """The first argument of ``_joined``."""
+    return (grams - mix(suffix)) * np.uint64(pow(_LEFT, -1, 1 << 64))
+
+
+def _grams(hashes: np.ndarray, splits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each token the word before it, the pair and the triple that it ends, and
+    whether it has a triple: the first token of a text has none."""
+    before = np.concatenate(([START], hashes[:-1]))
+    before[splits[:-1]] = START
+    pairs = _joined(before, hashes)
+    inner = np.ones(len(hashes), bool)
+    inner[splits[:-1]] = False
+    return before, pairs, _joined(np.concatenate(([NONE], pairs[:-1])), pairs), inner
+
+
+def _counts(blocks: DataFrame) -> DataFrame:
+    """``block, gram, suffix, own, count, first``: for each block its distinct words, and
+    its pairs and triples that the model has, with their count in all training documents;
+    ``first`` marks one row of each n-gram. The start of a text counts as a word."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
+        held: dict[int, list[tuple[np.ndarray, ...]]] = {}
+        size = 0
         for batch in batches:
             for a, b in chunks(batch.column("text")):
                 part = batch.slice(a, b - a)
                 hashes, splits = tokens(part.column("text"))
+                _, pairs, triples, inner = _grams(hashes, splits)
                 weight = np.repeat(part.column("training").to_numpy(zero_copy_only=False).astype(np.int64), np.diff(splits))
                 owner = np.repeat(part.column("block").to_numpy(), np.diff(splits))
+                none = np.full(len(hashes), NONE)
+                starts = np.full(len(part), START)
+                found = [np.concatenate(side) for side in (
+                    (hashes, pairs, triples[inner], starts), (none, hashes, pairs[inner], none[: len(part)]),
+                    (weight, weight, weight[inner], weight[splits[:-1]]), (owner, owner, owner[inner], owner[splits[:-1]]))]
                 for block in np.unique(owner).tolist():
-                    mine = owner == block
-                    parts = held.setdefault(block, [])
-                    parts.append(_summed(hashes[mine], weight[mine]))
-                    if sum(len(h) for h, _ in parts) > 4_000_000:
-                        yield _words(block, parts)
-                        del held[block]
-        for block, parts in held.items():
-            yield _words(block, parts)
-
-    def _words(block: int, parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        words, own = _summed(*(np.concatenate(side) for side in zip(*parts)))
-        return pa.RecordBatch.from_arrays([pa.array(np.full(len(words), block, np.int32)), pa.array(words.view(np.int64)), pa.array(own)], names=["block", "word", "own"])
-
-    same = Window.partitionBy("word")
-    return (blocks.mapInArrow(run, "block int, word long, own long")
-            .withColumns({"count": F.sum("own").over(same), "first": F.row_number().over(same.orderBy("block")) == 1}))
-
-
-def _summed(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    found, at = np.unique(keys, return_inverse=True)
-    return found, np.bincount(at, weights, len(found)).astype(np.int64)
-
-
-def _gram_counts(training: DataFrame, words: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Sequences of two and three frequent words that occur at least so often, as rows
-    of word positions (the start of a text counts as a word), and their counts."""
-    n = len(words)
-    shared = training.sparkSession.sparkContext.broadcast(words)
+                    mine = found[3] == block
+                    held.setdefault(block, []).append(tuple(side[mine] for side in found[:3]))
+                size += len(found[0])
+                if size > HELD:
+                    yield from map(_rows, held, held.values())
+                    held, size = {}, 0
+        yield from map(_rows, held, held.values())
+
+    def _rows(block: int, parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        grams, suffix, weight = (np.concatenate(side) for side in zip(*parts))
+        order = np.argsort(grams)
+        grams = grams[order]
+        at = np.flatnonzero(np.concatenate(([True], grams[1:] != grams[:-1])))
+        columns = np.full(len(at), block, np.int32), grams[at].view(np.int64), suffix[order[at]].view(np.int64), np.add.reduceat(weight[order], at)
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["block", "gram", "suffix", "own"])
+
+    same = Window.partitionBy("gram")
+    return (blocks.mapInArrow(run, "block int, gram long, suffix long, own long")
+            .withColumns({"count": F.sum("own").over(same), "first": F.row_number().over(same.orderBy("block")) == 1})
+            .where((F.col("suffix") == int(NONE)) | (F.col("count") >= LEAST)))
+
+
+def _failures(counts: DataFrame, total: int, discount: float) -> DataFrame:
+    """``gram, failure``: log10 cost of leaving the state of a word or pair. Its arcs have
+    discounted shares of the context, and the failure arc gets what is left."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
         for batch in batches:
-            for a, b in chunks(batch.column("text")):
-                hashes, splits = tokens(batch.column("text").slice(a, b - a))
-                word = np.insert(_find(shared.value, hashes), splits[:-1], n)
-                opens = word == n
-                two = (word[:-1] != RARE) & (word[1:] != RARE) & ~opens[1:]
-                pairs = _pair(word[:-1], word[1:], n)
-                three = two[:-1] & two[1:]
-                held += [pairs[two] + (n + 1) ** 2 * np.int64(n + 1), pairs[:-1][three] * (n + 1) + word[2:][three]]
-                size += len(word)
-                if size > 4_000_000:
-                    yield _grams(held)
-                    held, size = [], 0
-        if held:
-            yield _grams(held)
-
-    def _grams(held: list[np.ndarray]) -> pa.RecordBatch:
-        found, n = np.unique(np.concatenate(held), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], names=["gram", "n"])
-
-    found = (training.select("text").mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-             .where(F.col("n") >= least).toPandas().sort_values("gram"))
-    return found["gram"].to_numpy(np.int64), found["n"].to_numpy(np.int64)
-
-
-def _build(training: DataFrame, counts: DataFrame) -> Automaton:
-    new = F.col("first") & (F.col("count") > 0)
-    total, distinct, once, twice = counts.agg(F.coalesce(F.sum("own"), F.lit(0)), F.count_if(new), F.count_if(new & (F.col("count") == 1)),
-                                              F.count_if(new & (F.col("count") == 2))).first()
-    discount = min(0.9, max(0.1, once / max(once + 2 * twice, 1)))
-    least = max(2.0, SHARE * total)
-    frequent = counts.where(new & (F.col("count") >= least)).select("word", "count").toPandas()  # at most 1 / SHARE rows
-    words = frequent["word"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(words)
-    words, n_word = words[order], frequent["count"].to_numpy(np.int64)[order]
-    n = len(words)
-    empty = np.zeros(0)
-    out = Automaton(total, distinct, discount, words, empty.astype(np.int64), empty, empty.astype(np.int64), empty, np.zeros(n + 1), empty)
-    if not n:
-        return out
-    grams, times = _gram_counts(training, words, least)
-    longer = grams < (n + 1) ** 3
-    # Two-word arcs: discounted shares of the context; the failure arc gets what is left.
-    pairs, n_pair = grams[~longer] - (n + 1) ** 3, times[~longer]
-    left, right = pairs // (n + 1), pairs % (n + 1)
-    context = np.append(n_word, n_word[_find(words, np.array([END]))[0]])  # as many starts as ends
-    share = (n_pair - DISCOUNT) / context[left]
-    single = 10 ** out.unigram(n_word)
-    left_over = 1 - np.bincount(left, share, n + 1)
-    out.word_failure = np.log10(left_over / np.maximum(1 - np.bincount(left, single[right], n + 1), 1e-12))
-    out.pairs, out.pair_logs = pairs, np.log10(share)
-    # Three-word arcs, from the states of those pairs.
-    triples, n_triple = grams[longer], times[longer]
-    state, last = _find(pairs, triples // (n + 1)), triples % (n + 1)
-    share3 = (n_triple - DISCOUNT) / n_pair[state]
-    shorter = share[_find(pairs, _pair(right[state], last, n))]
-    left_over = 1 - np.bincount(state, share3, len(pairs))
-    out.pair_failure = np.log10(left_over / np.maximum(1 - np.bincount(state, shorter, len(pairs)), 1e-12))
-    out.triples, out.triple_logs = _pair(state, last, n), np.log10(share3)
-    return out
+            left = _left(*(batch.column(c).to_numpy().view(np.uint64) for c in ("gram", "suffix")))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(left.view(np.int64))], names=["gram", "suffix", "count", "left"])
+
+    known = counts.where(F.col("first") & (F.col("count") > 0)).select("gram", "suffix", "count")
+    single = F.col("suffix") == int(NONE)
+    contexts = known.select(F.col("gram").alias("left"), F.col("count").alias("context"))
+    arcs = stored(known.where(~single).mapInArrow(run, "gram long, suffix long, count long, left long").join(contexts, "left")
+                  .select("gram", "suffix", "left", ((F.col("count") - F.lit(DISCOUNT)) / F.col("context")).alias("share")))
+    words = known.where(single).select("gram", (F.greatest(F.col("count") - F.lit(discount), F.lit(1e-12)) / F.lit(float(max(total, 1)))).alias("share"))
+    shorter = words.union(arcs.select("gram", "share")).select(F.col("gram").alias("suffix"), F.col("share").alias("shorter"))
+    left_over = (1 - F.sum("share")) / F.greatest(1 - F.sum("shorter"), F.lit(1e-12))
+    return arcs.join(shorter, "suffix").groupBy(F.col("left").alias("gram")).agg(F.log10(left_over).alias("failure"))
 
 
 def score_texts(documents: DataFrame, training: Column) -> DataFrame:
@@ -218,28 +136,52 @@ def score_texts(documents: DataFrame, training: Column) -> DataFrame:
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
     size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(size // BLOCK_BYTES + 1)).cast("int"))
-    counts = stored(_word_counts(blocks.repartition("block")))
-    model = _build(texts.where("training"), counts)
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    counts = stored(_counts(blocks.repartition("block")))
+    words = counts.where((F.col("suffix") == int(NONE)) & (F.col("gram") != int(START.view(np.int64))))
+    new = F.col("first") & (F.col("count") > 0)
+    total, distinct, once, twice = words.agg(F.coalesce(F.sum("own"), F.lit(0)), F.count_if(new), F.count_if(new & (F.col("count") == 1)),
+                                             F.count_if(new & (F.col("count") == 2))).first()
+    discount = min(0.9, max(0.1, once / max(once + 2 * twice, 1)))
+    model = counts.select("block", "gram", "count").join(_failures(counts, total, discount), "gram", "left")
     schema = T.StructType([documents.schema["doc_id"], T.StructField("training", T.BooleanType())]
                           + [T.StructField(c, T.LongType()) for c in ("n_tokens", "n_known", "train_tokens")]
                           + [T.StructField(c, T.DoubleType()) for c in ("base_score", "score")])
 
     def run(own: pa.Table, known: pa.Table) -> pa.Table:
-        model = shared.value
-        words, count = known.column("word").to_numpy().view(np.uint64), known.column("count").to_numpy()
-        order = np.argsort(words)
-        words, count = words[order], count[order]
+        grams = known.column("gram").to_numpy().view(np.uint64)
+        order = np.argsort(grams)
+        grams = grams[order]
+        # The last entry stands for n-grams that the model does not have.
+        count = np.append(known.column("count").to_numpy()[order], 0)
+        failure = np.append(known.column("failure").fill_null(0.0).to_numpy()[order], 0.0)
+
+        def find(wanted: np.ndarray) -> np.ndarray:
+            at = np.minimum(np.searchsorted(grams, wanted), len(grams) - 1)
+            return np.where(grams[at] == wanted, at, len(grams))
+
         found = []
         for batch in own.to_batches():
             for a, b in chunks(batch.column("text")):
                 part = batch.slice(a, b - a)
                 hashes, splits = tokens(part.column("text"))
-                n = count[np.searchsorted(words, hashes)]
-                base = np.log10((n + 0.1) / (model.total + 0.1 * (model.distinct + 1)))
-                values = [np.diff(splits), np.add.reduceat((n > 0).astype(np.int64), splits[:-1]), np.full(len(part), model.total),
-                          np.add.reduceat(base, splits[:-1]), model.score(hashes, splits, n)]
+                before, pairs, triples, inner = _grams(hashes, splits)
+                n, before, pair = count[find(hashes)], find(before), find(pairs)
+                state = np.where(inner, np.concatenate(([len(grams)], pair[:-1])), len(grams))
+                n_pair, n_triple = count[pair], np.where(inner, count[find(triples)], 0)
+                base = np.log10((n + 0.1) / (total + 0.1 * (distinct + 1)))
+                # What the discount frees is the probability that the next word is new.
+                logs = np.log10(np.where(n > 0, np.maximum(n - discount, 1e-12), discount * distinct) / total) if total else np.zeros(len(n))
+                # A missing arc costs the failure arc and is looked for in the shorter context.
+                logs = np.where(n_pair > 0, _share(n_pair, count[before]), logs + failure[before])
+                logs = np.where(n_triple > 0, _share(n_triple, count[state]), logs + failure[state])
+                values = [np.diff(splits), np.add.reduceat((n > 0).astype(np.int64), splits[:-1]), np.full(len(part), total),
+                          np.add.reduceat(base, splits[:-1]), np.add.reduceat(logs, splits[:-1])]
                 found.append(pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("training"), *map(pa.array, values)], names=schema.names))
         return pa.Table.from_batches(found)
 
-    return blocks.groupBy("block").cogroup(counts.select("block", "word", "count").groupBy("block")).applyInArrow(run, schema)
+    return blocks.groupBy("block").cogroup(model.groupBy("block")).applyInArrow(run, schema)
+
+
+def _share(count: np.ndarray, context: np.ndarray) -> np.ndarray:
+    """Log10 of the discounted share of a context; any value where the count is 0."""
+    return np.log10((np.maximum(count, 1) - DISCOUNT) / np.maximum(context, 1))

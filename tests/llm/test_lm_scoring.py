@@ -63,6 +63,15 @@ def test_scores_equal_a_plain_backoff_model(documents, prose):
             assert math.isclose(row.score, score(text), rel_tol=1e-6), text
 
 
+def test_rare_sequences_keep_their_arcs_in_a_large_corpus(documents):
+    texts = ["the cat sat on the mat", "the cat sat on the rug", *["x " * 100_000] * 35]
+    score = model(texts)[3]
+    rows = score_texts(documents(list(enumerate(texts))), F.lit(True)).where("doc_id < 2").collect()
+    assert len(rows) == 2
+    for row in rows:
+        assert math.isclose(row.score, score(texts[row.doc_id]), rel_tol=1e-6)
+
+
 def test_without_training_and_empty(documents):
     table = documents([(1, "a b"), (1, "a b"), (None, None)])
     rows = score_texts(table, F.lit(None).cast("boolean")).collect()
