@@ -21,6 +21,23 @@ def test_groups_link_near_copies_only(documents, prose, monkeypatch):
     assert near_duplicate_groups(table.where("false")).count() == 0
 
 
+def test_text_that_many_documents_share_still_links_copies(documents, prose):
+    base = prose(1, 400).split()
+    copy = [f"new{i}" if i % 100 == 50 else w for i, w in enumerate(base)]
+    copy[20] = copy[70] = copy[120] = copy[220] = "other"  # 40 of 396 shingles differ
+    quotes = [(10 + i, " ".join(base) + " " + prose(100 + i, 1500)) for i in range(60)]
+    rows = near_duplicate_groups(documents([(1, " ".join(base)), (2, " ".join(copy)), *quotes])).collect()
+    assert {r.doc_id: r.class_id for r in rows} == {1: 1, 2: 1, **{i: i for i, _ in quotes}}
+
+
+def test_rare_text_counts_as_rare_in_a_large_corpus(documents, prose):
+    rare, one, two = prose(1, 400), prose(2, 70), prose(3, 70)
+    quotes = [(10 + i, f"{one} {prose(100 + i, 900)} {two}") for i in range(60)]
+    large = [(100 + i, " ".join(map(str, range(i * 1_000_000, (i + 1) * 1_000_000)))) for i in range(4)]
+    rows = near_duplicate_groups(documents([(1, f"{rare} {one}"), (2, f"{rare} {two}"), *quotes, *large])).collect()
+    assert {r.doc_id: r.class_id for r in rows} == {1: 1, 2: 1, **{i: i for i, _ in quotes + large}}
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(50)] + [(100, 100 + i) for i in range(1, 9)] + [(7, 7), (300, 299), (None, 4)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
