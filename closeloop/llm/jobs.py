@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closeloop.llm import (byte_bpe, decontamination, fingerprints, language_id, line_dedup, lm_scoring, near_duplicates,
-                           sharding, token_counts, web_archive)
+from closeloop.llm import (byte_bpe, decontamination, fingerprints, html_text, language_id, line_dedup, lm_scoring,
+                           near_duplicates, sharding, token_counts, web_archive)
 from closeloop.session import checkpoint_dir
 
 
@@ -96,3 +96,9 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Class of near-duplicates that each document belongs to; most are alone."""
     return near_duplicates.near_duplicate_groups(_documents(spark, folder).select("doc_id", "text")).select("doc_id", "class_id")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page, without menus, adverts and the like."""
+    found = html_text.extract_text(spark.read.parquet(f"{folder}/pages.parquet"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
