@@ -1,35 +1,36 @@
 """Log-probability of texts under a word n-gram model, as a weighted backoff automaton.
 
-The states are the empty context, single words and word pairs; an arc reads a word
-and carries its smoothed probability, and a failure arc leads to the shorter context
-at a cost. A text is read once from left to right, from state to state.
-
-The model covers every word of the corpus, and every pair and triple of words that
-occurs at least ``LEAST`` times, whatever the size of the corpus. It never sits in one
-place: documents are dealt into blocks, and each block receives the part of the model
-that its own texts can reach.
+The states are the empty context, single words and word pairs; an arc reads a word and
+carries its smoothed probability, and a failure arc leads to the shorter context at a
+cost. A text is read once from left to right, from state to state.
+
+The model has every word, pair and triple of words of the training texts, whatever their
+number, and never sits in one place. Texts are dealt into blocks. Each block asks for the
+counts of its own n-grams with sorted, compressed keys, dealt by ranges of the keys, and
+gets back bare counts in the same order.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from closeloop.llm.stored import stored
 from closeloop.llm.texts import SPACED_WORDS, chunks, mix, word_hashes
 
-LEAST = 2
-DISCOUNT = 0.6
-BLOCK_BYTES = 16 << 20
-HELD = 3_000_000  # n-grams that a task gathers before it passes them on
+# Weight of the shorter context, in occurrences, after one word and after two.
+PRIOR = (100.0, 30.0)
+BLOCK_BYTES = 32 << 20
+SPARE_BITS = 20  # of a key beyond what the corpus needs; under one n-gram in a million is taken for another
 START, END = np.uint64(0x57A2757A2757A275), np.uint64(0xE0D0E0D0E0D0E0D1)
-NONE = np.uint64(0)  # suffix of single words
-_LEFT = 0x9E3779B97F4A7C15
+WORD, GRAM = 0, 1
+WORD_BITS = 63
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -38,88 +39,94 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words, splits[1:], END), splits + np.arange(len(splits))
 
 
-def _joined(left: np.ndarray, suffix: np.ndarray) -> np.ndarray:
-    """Key of an n-gram from the keys of itself without its last and without its first word."""
-    return left * np.uint64(_LEFT) + mix(suffix)
-
-
-def _left(grams: np.ndarray, suffix: np.ndarray) -> np.ndarray:
-    """The first argument of ``_joined``."""
-    return (grams - mix(suffix)) * np.uint64(pow(_LEFT, -1, 1 << 64))
-
-
 def _grams(hashes: np.ndarray, splits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """For each token the word before it, the pair and the triple that it ends, and
     whether it has a triple: the first token of a text has none."""
     before = np.concatenate(([START], hashes[:-1]))
     before[splits[:-1]] = START
-    pairs = _joined(before, hashes)
+    pairs = mix(before * np.uint64(3) + mix(hashes))
     inner = np.ones(len(hashes), bool)
     inner[splits[:-1]] = False
-    return before, pairs, _joined(np.concatenate(([NONE], pairs[:-1])), pairs), inner
-
-
-def _counts(blocks: DataFrame) -> DataFrame:
-    """``block, gram, suffix, own, count, first``: for each block its distinct words, and
-    its pairs and triples that the model has, with their count in all training documents;
-    ``first`` marks one row of each n-gram. The start of a text counts as a word."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, list[tuple[np.ndarray, ...]]] = {}
-        size = 0
-        for batch in batches:
-            for a, b in chunks(batch.column("text")):
-                part = batch.slice(a, b - a)
-                hashes, splits = tokens(part.column("text"))
-                _, pairs, triples, inner = _grams(hashes, splits)
-                weight = np.repeat(part.column("training").to_numpy(zero_copy_only=False).astype(np.int64), np.diff(splits))
-                owner = np.repeat(part.column("block").to_numpy(), np.diff(splits))
-                none = np.full(len(hashes), NONE)
-                starts = np.full(len(part), START)
-                found = [np.concatenate(side) for side in (
-                    (hashes, pairs, triples[inner], starts), (none, hashes, pairs[inner], none[: len(part)]),
-                    (weight, weight, weight[inner], weight[splits[:-1]]), (owner, owner, owner[inner], owner[splits[:-1]]))]
-                for block in np.unique(owner).tolist():
-                    mine = found[3] == block
-                    held.setdefault(block, []).append(tuple(side[mine] for side in found[:3]))
-                size += len(found[0])
-                if size > HELD:
-                    yield from map(_rows, held, held.values())
-                    held, size = {}, 0
-        yield from map(_rows, held, held.values())
-
-    def _rows(block: int, parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        grams, suffix, weight = (np.concatenate(side) for side in zip(*parts))
-        order = np.argsort(grams)
-        grams = grams[order]
-        at = np.flatnonzero(np.concatenate(([True], grams[1:] != grams[:-1])))
-        columns = np.full(len(at), block, np.int32), grams[at].view(np.int64), suffix[order[at]].view(np.int64), np.add.reduceat(weight[order], at)
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["block", "gram", "suffix", "own"])
-
-    same = Window.partitionBy("gram")
-    return (blocks.mapInArrow(run, "block int, gram long, suffix long, own long")
-            .withColumns({"count": F.sum("own").over(same), "first": F.row_number().over(same.orderBy("block")) == 1})
-            .where((F.col("suffix") == int(NONE)) | (F.col("count") >= LEAST)))
-
-
-def _failures(counts: DataFrame, total: int, discount: float) -> DataFrame:
-    """``gram, failure``: log10 cost of leaving the state of a word or pair. Its arcs have
-    discounted shares of the context, and the failure arc gets what is left."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            left = _left(*(batch.column(c).to_numpy().view(np.uint64) for c in ("gram", "suffix")))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(left.view(np.int64))], names=["gram", "suffix", "count", "left"])
-
-    known = counts.where(F.col("first") & (F.col("count") > 0)).select("gram", "suffix", "count")
-    single = F.col("suffix") == int(NONE)
-    contexts = known.select(F.col("gram").alias("left"), F.col("count").alias("context"))
-    arcs = stored(known.where(~single).mapInArrow(run, "gram long, suffix long, count long, left long").join(contexts, "left")
-                  .select("gram", "suffix", "left", ((F.col("count") - F.lit(DISCOUNT)) / F.col("context")).alias("share")))
-    words = known.where(single).select("gram", (F.greatest(F.col("count") - F.lit(discount), F.lit(1e-12)) / F.lit(float(max(total, 1)))).alias("share"))
-    shorter = words.union(arcs.select("gram", "share")).select(F.col("gram").alias("suffix"), F.col("share").alias("shorter"))
-    left_over = (1 - F.sum("share")) / F.greatest(1 - F.sum("shorter"), F.lit(1e-12))
-    return arcs.join(shorter, "suffix").groupBy(F.col("left").alias("gram")).agg(F.log10(left_over).alias("failure"))
+    return before, pairs, mix(np.concatenate((pairs[:1], pairs[:-1])) * np.uint64(5) + mix(hashes)), inner
+
+
+def _pack(numbers: np.ndarray) -> bytes:
+    """Whole numbers, first bytes first, so that compression finds the empty high bytes."""
+    return pa.compress(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpack(data: bytes, n: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, 8 * n, codec="zstd"), np.uint8).reshape(8, n)
+    return np.ascontiguousarray(planes.T).view("<u8").ravel()
+
+
+def _own_keys(texts: pa.Table, bits: dict[int, int]) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """For words and for longer n-grams of a block: sorted distinct keys of as many bits
+    as asked for, and how often each occurs in training texts."""
+    found: dict[int, list[np.ndarray]] = {WORD: [], GRAM: []}
+    for part in _parts(texts):
+        hashes, splits = tokens(part.column("text"))
+        _, pairs, triples, inner = _grams(hashes, splits)
+        # The lowest bit says whether the text is a training text, so that one plain sort is enough.
+        weight = np.repeat(part.column("training").to_numpy(zero_copy_only=False), np.diff(splits)).astype(np.uint64)
+        for kind, keys, own in ((WORD, hashes, weight), (GRAM, pairs, weight), (GRAM, triples[inner], weight[inner])):
+            found[kind].append(keys >> np.uint64(64 - bits[kind]) << np.uint64(1) | own)
+    result = {}
+    for kind in (WORD, GRAM):
+        keys = np.concatenate(found.pop(kind))
+        keys.sort()
+        own = np.concatenate(([0], np.cumsum(keys & np.uint64(1), dtype=np.int64)))
+        keys >>= np.uint64(1)
+        at = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1], [True])))
+        result[kind] = keys[at[:-1]], np.diff(own[at])
+    return result
+
+
+def _look_up(keys: np.ndarray, counts: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Counts of some of the keys; in ascending order they are found much faster."""
+    order = np.argsort(wanted)
+    found = np.empty(len(wanted))
+    found[order] = counts[np.searchsorted(keys, wanted[order])]
+    return found
+
+
+def _parts(texts: pa.Table) -> Iterator[pa.RecordBatch]:
+    for batch in texts.to_batches():
+        for a, b in chunks(batch.column("text")):
+            yield batch.slice(a, b - a)
+
+
+def _counts(blocks: DataFrame, bits: dict[int, int], ranges: int) -> DataFrame:
+    """``block, kind, range, n, counts`` for the n-grams of each block; one row of each
+    range also has the number of words there and how many occur at all, once and twice."""
+
+    def ask(texts: pa.Table) -> pa.Table:
+        rows = []
+        for kind, (keys, own) in _own_keys(texts, bits).items():
+            cut = np.searchsorted(keys, np.array([(r << bits[kind]) // ranges for r in range(ranges)], np.uint64))
+            for r, (a, b) in enumerate(zip(cut, [*cut[1:], len(keys)])):
+                if a < b:
+                    rows.append((texts["block"][0].as_py(), kind, r, int(b - a), _pack(np.diff(keys[a:b], prepend=np.uint64(0))), _pack(own[a:b])))
+        return pa.table(list(map(pa.array, zip(*rows))), names=["block", "kind", "range", "n", "steps", "own"]).cast(asked)
+
+    def answer(rows: pa.Table) -> pa.Table:
+        rows = rows.to_pylist()
+        keys = np.concatenate([np.cumsum(_unpack(r["steps"], r["n"]), dtype=np.uint64) for r in rows])
+        order = np.argsort(keys, kind="stable")  # fast, since the rows are sorted
+        keys = keys[order]
+        same = np.empty(len(keys), np.int64)
+        same[order] = np.cumsum(np.concatenate(([False], keys[1:] != keys[:-1])))
+        total = np.bincount(same, np.concatenate([_unpack(r["own"], r["n"]) for r in rows])).astype(np.int64)
+        ends = np.cumsum([r["n"] for r in rows])
+        facts = [int(total.sum()), int((total > 0).sum()), int((total == 1).sum()), int((total == 2).sum())]
+        given = [(r["block"], r["kind"], r["range"], r["n"], _pack(total[same[end - r["n"]: end]]), *(facts if end == ends[0] else [0] * 4)) for r, end in zip(rows, ends)]
+        return pa.table(list(map(pa.array, zip(*given))), names=answered.names).cast(answered)
+
+    head = [("block", pa.int32()), ("kind", pa.int32()), ("range", pa.int32()), ("n", pa.int64())]
+    asked = pa.schema([*head, ("steps", pa.binary()), ("own", pa.binary())])
+    answered = pa.schema([*head, ("counts", pa.binary()), *((c, pa.int64()) for c in ("total", "known", "once", "twice"))])
+    return (blocks.groupBy("block").applyInArrow(ask, "block int, kind int, range int, n long, steps binary, own binary")
+            .groupBy("kind", "range").applyInArrow(answer, "block int, kind int, range int, n long, counts binary, total long, known long, once long, twice long"))
 
 
 def score_texts(documents: DataFrame, training: Column) -> DataFrame:
@@ -135,53 +142,41 @@ def score_texts(documents: DataFrame, training: Column) -> DataFrame:
     """
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
     size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(size // BLOCK_BYTES + 1)).cast("int"))
-    counts = stored(_counts(blocks.repartition("block")))
-    words = counts.where((F.col("suffix") == int(NONE)) & (F.col("gram") != int(START.view(np.int64))))
-    new = F.col("first") & (F.col("count") > 0)
-    total, distinct, once, twice = words.agg(F.coalesce(F.sum("own"), F.lit(0)), F.count_if(new), F.count_if(new & (F.col("count") == 1)),
-                                             F.count_if(new & (F.col("count") == 2))).first()
+    bits = {WORD: WORD_BITS, GRAM: min(WORD_BITS, math.ceil(math.log2(size + 2)) + SPARE_BITS)}
+    n_blocks = size // BLOCK_BYTES + 1
+    blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int"))
+    counts = stored(_counts(blocks, bits, n_blocks))
+    total, known, once, twice = counts.where(F.col("kind") == WORD).agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("total", "known", "once", "twice"))).first()
     discount = min(0.9, max(0.1, once / max(once + 2 * twice, 1)))
-    model = counts.select("block", "gram", "count").join(_failures(counts, total, discount), "gram", "left")
     schema = T.StructType([documents.schema["doc_id"], T.StructField("training", T.BooleanType())]
                           + [T.StructField(c, T.LongType()) for c in ("n_tokens", "n_known", "train_tokens")]
                           + [T.StructField(c, T.DoubleType()) for c in ("base_score", "score")])
 
-    def run(own: pa.Table, known: pa.Table) -> pa.Table:
-        grams = known.column("gram").to_numpy().view(np.uint64)
-        order = np.argsort(grams)
-        grams = grams[order]
-        # The last entry stands for n-grams that the model does not have.
-        count = np.append(known.column("count").to_numpy()[order], 0)
-        failure = np.append(known.column("failure").fill_null(0.0).to_numpy()[order], 0.0)
+    def run(own: pa.Table, answers: pa.Table) -> pa.Table:
+        answers = sorted(answers.to_pylist(), key=lambda r: (r["kind"], r["range"]))
+        given = {kind: np.concatenate([_unpack(r["counts"], r["n"]) for r in answers if r["kind"] == kind]) for kind in bits}
+        keys = {kind: known[0] for kind, known in _own_keys(own, bits).items()}
 
-        def find(wanted: np.ndarray) -> np.ndarray:
-            at = np.minimum(np.searchsorted(grams, wanted), len(grams) - 1)
-            return np.where(grams[at] == wanted, at, len(grams))
+        def count(kind: int, hashes: np.ndarray) -> np.ndarray:
+            return _look_up(keys[kind], given[kind], hashes >> np.uint64(64 - bits[kind]))
 
         found = []
-        for batch in own.to_batches():
-            for a, b in chunks(batch.column("text")):
-                part = batch.slice(a, b - a)
-                hashes, splits = tokens(part.column("text"))
-                before, pairs, triples, inner = _grams(hashes, splits)
-                n, before, pair = count[find(hashes)], find(before), find(pairs)
-                state = np.where(inner, np.concatenate(([len(grams)], pair[:-1])), len(grams))
-                n_pair, n_triple = count[pair], np.where(inner, count[find(triples)], 0)
-                base = np.log10((n + 0.1) / (total + 0.1 * (distinct + 1)))
-                # What the discount frees is the probability that the next word is new.
-                logs = np.log10(np.where(n > 0, np.maximum(n - discount, 1e-12), discount * distinct) / total) if total else np.zeros(len(n))
-                # A missing arc costs the failure arc and is looked for in the shorter context.
-                logs = np.where(n_pair > 0, _share(n_pair, count[before]), logs + failure[before])
-                logs = np.where(n_triple > 0, _share(n_triple, count[state]), logs + failure[state])
-                values = [np.diff(splits), np.add.reduceat((n > 0).astype(np.int64), splits[:-1]), np.full(len(part), total),
-                          np.add.reduceat(base, splits[:-1]), np.add.reduceat(logs, splits[:-1])]
-                found.append(pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("training"), *map(pa.array, values)], names=schema.names))
+        for part in _parts(own):
+            hashes, splits = tokens(part.column("text"))
+            before, pairs, triples, inner = _grams(hashes, splits)
+            n, n_pair, n_triple = count(WORD, hashes), count(GRAM, pairs), np.zeros(len(hashes))
+            n_triple[inner] = count(GRAM, triples[inner])
+            # A text begins where another ends, and each training text has one end.
+            n_before = count(WORD, np.where(before == START, END, before))
+            n_state = np.where(inner, np.concatenate(([0], n_pair[:-1])), 0)
+            base = np.log10((n + 0.1) / (total + 0.1 * (known + 1)))
+            # What the discount frees is the probability that the next word is new.
+            share = np.where(n > 0, n - discount, discount * known) / total if total else np.ones(len(n))
+            for seen, context, prior in ((n_pair, n_before, PRIOR[0]), (n_triple, n_state, PRIOR[1])):
+                share = (seen + prior * share) / (context + prior)
+            values = [np.diff(splits), np.add.reduceat((n > 0).astype(np.int64), splits[:-1]), np.full(len(part), total),
+                      np.add.reduceat(base, splits[:-1]), np.add.reduceat(np.log10(share), splits[:-1])]
+            found.append(pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("training"), *map(pa.array, values)], names=schema.names))
         return pa.Table.from_batches(found)
 
-    return blocks.groupBy("block").cogroup(model.groupBy("block")).applyInArrow(run, schema)
-
-
-def _share(count: np.ndarray, context: np.ndarray) -> np.ndarray:
-    """Log10 of the discounted share of a context; any value where the count is 0."""
-    return np.log10((np.maximum(count, 1) - DISCOUNT) / np.maximum(context, 1))
+    return blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(run, schema)

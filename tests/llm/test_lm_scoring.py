@@ -4,7 +4,8 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from closeloop.llm.lm_scoring import DISCOUNT, score_texts
+from closeloop.llm import lm_scoring
+from closeloop.llm.lm_scoring import PRIOR, score_texts
 
 
 def tokens(text):
@@ -22,21 +23,16 @@ def model(training):
         three.update(zip(line, line[1:], line[2:]))
     total, kinds = sum(one.values()), Counter(one.values())
     free = min(0.9, max(0.1, kinds[1] / max(kinds[1] + 2 * kinds[2], 1)))
-    frequent = {w for w, n in one.items() if n >= 2}
-    two = {k: n for k, n in two.items() if n >= 2 and k[1] in frequent}
-    three = {k: n for k, n in three.items() if n >= 2}
     size = Counter(one) + Counter({"<s>": len(training)})
 
     def p1(w):
         return (one[w] - free) / total if one[w] else free * len(one) / total
 
     def p2(v, w):
-        arcs = {b: (n - DISCOUNT) / size[v] for (a, b), n in two.items() if a == v}
-        return arcs[w] if w in arcs else p1(w) * (1 - sum(arcs.values())) / (1 - sum(map(p1, arcs)))
+        return (two[v, w] + PRIOR[0] * p1(w)) / (size[v] + PRIOR[0])
 
     def p3(u, v, w):
-        arcs = {c: (n - DISCOUNT) / two[u, v] for (a, b, c), n in three.items() if (a, b) == (u, v)}
-        return arcs[w] if w in arcs else p2(v, w) * (1 - sum(arcs.values())) / (1 - sum(p2(v, c) for c in arcs))
+        return (three[u, v, w] + PRIOR[1] * p2(v, w)) / (two[u, v] + PRIOR[1])
 
     def score(text):
         line = ["<s>", *tokens(text)]
@@ -77,3 +73,11 @@ def test_without_training_and_empty(documents):
     rows = score_texts(table, F.lit(None).cast("boolean")).collect()
     assert [(r.train_tokens, r.n_known, r.base_score, r.score) for r in rows] == [(0, 0, 0.0, 0.0)] * 3
     assert score_texts(table.where("false"), F.lit(True)).count() == 0
+
+
+def test_blocks_and_key_ranges_do_not_change_scores(documents, prose, monkeypatch):
+    rows = [(i, prose(i, 200)) for i in range(60)]
+    whole = {r.doc_id: r for r in score_texts(documents(rows), F.col("doc_id") % 5 != 0).collect()}
+    monkeypatch.setattr(lm_scoring, "BLOCK_BYTES", 5_000)
+    for row in score_texts(documents(rows), F.col("doc_id") % 5 != 0).collect():
+        assert row[:5] == whole[row.doc_id][:5] and math.isclose(row.score, whole[row.doc_id].score, rel_tol=1e-9)
