@@ -21,16 +21,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from closeloop.llm.stored import stored
 from closeloop.llm.texts import SPACED_WORDS, chunks, mix, word_hashes
 
 # Weight of the shorter context, in occurrences, after one word and after two.
 PRIOR = (100.0, 30.0)
 BLOCK_BYTES = 32 << 20
-SPARE_BITS = 20  # of a key beyond what the corpus needs; under one n-gram in a million is taken for another
+# Bits of a key beyond those that number the bytes of the corpus. Words are never confused;
+# of pairs and triples, fewer than one in a hundred thousand is taken for another.
+SPARE_BITS = (28, 18, 18)
+FACTS = ("total", "known", "once", "twice")
 START, END = np.uint64(0x57A2757A2757A275), np.uint64(0xE0D0E0D0E0D0E0D1)
-WORD, GRAM = 0, 1
-WORD_BITS = 63
+WORD, PAIR, TRIPLE = range(3)
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -39,15 +40,17 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words, splits[1:], END), splits + np.arange(len(splits))
 
 
-def _grams(hashes: np.ndarray, splits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For each token the word before it, the pair and the triple that it ends, and
-    whether it has a triple: the first token of a text has none."""
-    before = np.concatenate(([START], hashes[:-1]))
+def _grams(hashes: np.ndarray, splits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each token the pair and the triple that it ends, and whether it has a triple:
+    the first token of a text has none. The start of a text counts as a word."""
+    before = np.concatenate((hashes[:1], hashes[:-1])) * np.uint64(3)
     before[splits[:-1]] = START
-    pairs = mix(before * np.uint64(3) + mix(hashes))
+    words = mix(hashes)
+    before += words
+    pairs = mix(before)
     inner = np.ones(len(hashes), bool)
     inner[splits[:-1]] = False
-    return before, pairs, mix(np.concatenate((pairs[:1], pairs[:-1])) * np.uint64(5) + mix(hashes)), inner
+    return pairs, mix(np.concatenate((pairs[:1], pairs[:-1])) * np.uint64(5) + words), inner
 
 
 def _pack(numbers: np.ndarray) -> bytes:
@@ -60,26 +63,26 @@ def _unpack(data: bytes, n: int) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view("<u8").ravel()
 
 
-def _own_keys(texts: pa.Table, bits: dict[int, int]) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """For words and for longer n-grams of a block: sorted distinct keys of as many bits
-    as asked for, and how often each occurs in training texts."""
-    found: dict[int, list[np.ndarray]] = {WORD: [], GRAM: []}
-    for part in _parts(texts):
-        hashes, splits = tokens(part.column("text"))
-        _, pairs, triples, inner = _grams(hashes, splits)
-        # The lowest bit says whether the text is a training text, so that one plain sort is enough.
-        weight = np.repeat(part.column("training").to_numpy(zero_copy_only=False), np.diff(splits)).astype(np.uint64)
-        for kind, keys, own in ((WORD, hashes, weight), (GRAM, pairs, weight), (GRAM, triples[inner], weight[inner])):
-            found[kind].append(keys >> np.uint64(64 - bits[kind]) << np.uint64(1) | own)
-    result = {}
-    for kind in (WORD, GRAM):
-        keys = np.concatenate(found.pop(kind))
+def _own_keys(texts: pa.Table, bits: dict[int, int]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For words, pairs and triples of a block: sorted distinct keys of as many bits as
+    asked for, and how often each occurs in training texts. One kind is held at a time."""
+    for kind in (WORD, PAIR, TRIPLE):
+        found = []
+        for part in _parts(texts):
+            hashes, splits = tokens(part.column("text"))
+            # The lowest bit says whether the text is a training text, so that one plain sort is enough.
+            own = np.repeat(part.column("training").to_numpy(zero_copy_only=False).astype(np.uint64), np.diff(splits))
+            if kind != WORD:
+                pairs, triples, inner = _grams(hashes, splits)
+                hashes, own = (pairs, own) if kind == PAIR else (triples[inner], own[inner])
+            found.append(hashes >> np.uint64(64 - bits[kind]) << np.uint64(1) | own)
+        keys = np.concatenate(found)
+        del found
         keys.sort()
-        own = np.concatenate(([0], np.cumsum(keys & np.uint64(1), dtype=np.int64)))
+        own = (keys & np.uint64(1)).astype(np.int32)
         keys >>= np.uint64(1)
-        at = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1], [True])))
-        result[kind] = keys[at[:-1]], np.diff(own[at])
-    return result
+        at = np.flatnonzero(np.concatenate((np.ones(min(len(keys), 1), bool), keys[1:] != keys[:-1])))
+        yield kind, keys[at], np.add.reduceat(own, at) if len(at) else own
 
 
 def _look_up(keys: np.ndarray, counts: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -97,17 +100,18 @@ def _parts(texts: pa.Table) -> Iterator[pa.RecordBatch]:
 
 
 def _counts(blocks: DataFrame, bits: dict[int, int], ranges: int) -> DataFrame:
-    """``block, kind, range, n, counts`` for the n-grams of each block; one row of each
-    range also has the number of words there and how many occur at all, once and twice."""
+    """``block, kind, range, n, counts`` for the n-grams of each block. Rows of words also
+    tell how many occurrences and words the range has, and how many occur once and twice;
+    every block gets those of all ranges."""
 
     def ask(texts: pa.Table) -> pa.Table:
         rows = []
-        for kind, (keys, own) in _own_keys(texts, bits).items():
+        for kind, keys, own in _own_keys(texts, bits):
             cut = np.searchsorted(keys, np.array([(r << bits[kind]) // ranges for r in range(ranges)], np.uint64))
             for r, (a, b) in enumerate(zip(cut, [*cut[1:], len(keys)])):
-                if a < b:
+                if a < b or kind == WORD:
                     rows.append((texts["block"][0].as_py(), kind, r, int(b - a), _pack(np.diff(keys[a:b], prepend=np.uint64(0))), _pack(own[a:b])))
-        return pa.table(list(map(pa.array, zip(*rows))), names=["block", "kind", "range", "n", "steps", "own"]).cast(asked)
+        return pa.table(list(map(pa.array, zip(*rows))), names=asked.names).cast(asked)
 
     def answer(rows: pa.Table) -> pa.Table:
         rows = rows.to_pylist()
@@ -115,18 +119,18 @@ def _counts(blocks: DataFrame, bits: dict[int, int], ranges: int) -> DataFrame:
         order = np.argsort(keys, kind="stable")  # fast, since the rows are sorted
         keys = keys[order]
         same = np.empty(len(keys), np.int64)
-        same[order] = np.cumsum(np.concatenate(([False], keys[1:] != keys[:-1])))
+        same[order] = np.cumsum(np.concatenate((np.zeros(min(len(keys), 1), bool), keys[1:] != keys[:-1])))
         total = np.bincount(same, np.concatenate([_unpack(r["own"], r["n"]) for r in rows])).astype(np.int64)
+        facts = [int(total.sum()), *(int(np.count_nonzero(found)) for found in (total, total == 1, total == 2))]
         ends = np.cumsum([r["n"] for r in rows])
-        facts = [int(total.sum()), int((total > 0).sum()), int((total == 1).sum()), int((total == 2).sum())]
-        given = [(r["block"], r["kind"], r["range"], r["n"], _pack(total[same[end - r["n"]: end]]), *(facts if end == ends[0] else [0] * 4)) for r, end in zip(rows, ends)]
+        given = [(r["block"], r["kind"], r["range"], r["n"], _pack(total[same[end - r["n"]: end]]), *facts) for r, end in zip(rows, ends)]
         return pa.table(list(map(pa.array, zip(*given))), names=answered.names).cast(answered)
 
     head = [("block", pa.int32()), ("kind", pa.int32()), ("range", pa.int32()), ("n", pa.int64())]
     asked = pa.schema([*head, ("steps", pa.binary()), ("own", pa.binary())])
-    answered = pa.schema([*head, ("counts", pa.binary()), *((c, pa.int64()) for c in ("total", "known", "once", "twice"))])
+    answered = pa.schema([*head, ("counts", pa.binary()), *((c, pa.int64()) for c in FACTS)])
     return (blocks.groupBy("block").applyInArrow(ask, "block int, kind int, range int, n long, steps binary, own binary")
-            .groupBy("kind", "range").applyInArrow(answer, "block int, kind int, range int, n long, counts binary, total long, known long, once long, twice long"))
+            .groupBy("kind", "range").applyInArrow(answer, "block int, kind int, range int, n long, counts binary, " + ", ".join(f"{c} long" for c in FACTS)))
 
 
 def score_texts(documents: DataFrame, training: Column) -> DataFrame:
@@ -142,20 +146,20 @@ def score_texts(documents: DataFrame, training: Column) -> DataFrame:
     """
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
     size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    bits = {WORD: WORD_BITS, GRAM: min(WORD_BITS, math.ceil(math.log2(size + 2)) + SPARE_BITS)}
+    bits = {kind: min(63, math.ceil(math.log2(size + 2)) + SPARE_BITS[kind]) for kind in (WORD, PAIR, TRIPLE)}
     n_blocks = size // BLOCK_BYTES + 1
+    # Both uses of the blocks read one and the same shuffle.
     blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int"))
-    counts = stored(_counts(blocks, bits, n_blocks))
-    total, known, once, twice = counts.where(F.col("kind") == WORD).agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("total", "known", "once", "twice"))).first()
-    discount = min(0.9, max(0.1, once / max(once + 2 * twice, 1)))
     schema = T.StructType([documents.schema["doc_id"], T.StructField("training", T.BooleanType())]
                           + [T.StructField(c, T.LongType()) for c in ("n_tokens", "n_known", "train_tokens")]
                           + [T.StructField(c, T.DoubleType()) for c in ("base_score", "score")])
 
     def run(own: pa.Table, answers: pa.Table) -> pa.Table:
         answers = sorted(answers.to_pylist(), key=lambda r: (r["kind"], r["range"]))
-        given = {kind: np.concatenate([_unpack(r["counts"], r["n"]) for r in answers if r["kind"] == kind]) for kind in bits}
-        keys = {kind: known[0] for kind, known in _own_keys(own, bits).items()}
+        total, known, once, twice = (sum(r[c] for r in answers if r["kind"] == WORD) for c in FACTS)
+        discount = min(0.9, max(0.1, once / max(once + 2 * twice, 1)))
+        given = {kind: np.concatenate([np.zeros(0, np.uint32), *(_unpack(r["counts"], r["n"]).astype(np.uint32) for r in answers if r["kind"] == kind)]) for kind in bits}
+        keys = {kind: own_keys for kind, own_keys, _ in _own_keys(own, bits)}
 
         def count(kind: int, hashes: np.ndarray) -> np.ndarray:
             return _look_up(keys[kind], given[kind], hashes >> np.uint64(64 - bits[kind]))
@@ -163,11 +167,11 @@ def score_texts(documents: DataFrame, training: Column) -> DataFrame:
         found = []
         for part in _parts(own):
             hashes, splits = tokens(part.column("text"))
-            before, pairs, triples, inner = _grams(hashes, splits)
-            n, n_pair, n_triple = count(WORD, hashes), count(GRAM, pairs), np.zeros(len(hashes))
-            n_triple[inner] = count(GRAM, triples[inner])
-            # A text begins where another ends, and each training text has one end.
-            n_before = count(WORD, np.where(before == START, END, before))
+            pairs, triples, inner = _grams(hashes, splits)
+            n, n_pair, n_triple = count(WORD, hashes), count(PAIR, pairs), np.zeros(len(hashes))
+            n_triple[inner] = count(TRIPLE, triples[inner])
+            # The start of a text is as frequent as its end.
+            n_before = np.where(inner, np.concatenate((n[-1:], n[:-1])), n[-1])
             n_state = np.where(inner, np.concatenate(([0], n_pair[:-1])), 0)
             base = np.log10((n + 0.1) / (total + 0.1 * (known + 1)))
             # What the discount frees is the probability that the next word is new.
@@ -179,4 +183,4 @@ def score_texts(documents: DataFrame, training: Column) -> DataFrame:
             found.append(pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("training"), *map(pa.array, values)], names=schema.names))
         return pa.Table.from_batches(found)
 
-    return blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(run, schema)
+    return blocks.groupBy("block").cogroup(_counts(blocks, bits, n_blocks).groupBy("block")).applyInArrow(run, schema)
