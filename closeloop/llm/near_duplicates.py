@@ -7,8 +7,9 @@ similarity. Documents that agree in a band of draws are candidates, and candidat
 linked if their similarity reaches the threshold, either with these weights or with all
 shingles alike. So a pair stays linked however many other documents share its text.
 
-Frequencies by hash cell are at least the true ones, which bounds the weights and decides
-most pairs. For the others the true document frequencies are counted.
+Rarity has a floor: shingles found in fewer than one of FREQUENT documents all weigh the
+same. So only a bounded number of frequent shingles has to be known, with their exact
+document frequencies, and weights mean the same in a corpus of any size.
 
 In a bucket of many candidates all are first compared with one of them. Links join
 documents into components, and only members of one bucket that are still in different
@@ -38,8 +39,7 @@ DRAWS = BANDS * ROWS
 # 0.8, the weighted similarity is two thirds at least; about one such pair in 2,000 falls below.
 LEAST_AGREEMENT = 0.45
 FREQUENCY_CELLS = 1 << 18
-WANTED_CELLS = 1 << 26
-BITMAP = 1 << 15  # bits of one of Spark's bitmaps
+FREQUENT = 128
 BLOCK = 256
 POOL = 4096  # rows of random variates that shingles share
 
@@ -70,13 +70,16 @@ def _cell(shingles: np.ndarray) -> np.ndarray:
     return (shingles % np.uint64(FREQUENCY_CELLS)).astype(np.int64)
 
 
-def rarity(documents: DataFrame) -> tuple[np.ndarray, int]:
-    """Inverse document frequency of all shingles, by hash cell, scaled to run from 1
-    (in every document) to 2 (in one). Every document is counted; the table has a
-    fixed size. The scale keeps a shingle that a large group of copies shares from
-    losing its weight. Also returns the number of documents with words."""
+def frequent_shingles(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that more than one of FREQUENT documents has, sorted, and their inverse
+    document frequency, scaled to run from 1 (in every document) to 2 (at the limit). The
+    scale keeps a shingle that a large group of copies shares from losing its weight.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    A first count by hash cell leaves few cells that can hold such a shingle. Their number
+    is at most FREQUENT times the mean number of shingles of a document.
+    """
+
+    def by_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, texts = np.zeros(FREQUENCY_CELLS, np.int64), 0
         for batch in batches:
             for a, b in chunks(batch.column(0)):
@@ -86,27 +89,44 @@ def rarity(documents: DataFrame) -> tuple[np.ndarray, int]:
         some = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(np.append(some, -1).astype(np.int32)), pa.array(np.append(total[some], texts))], names=["cell", "n"])
 
-    counts = documents.select("text").mapInArrow(run, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-    table = np.zeros(FREQUENCY_CELLS + 1)
+    texts = documents.select("text")
+    counts = texts.mapInArrow(by_cell, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    table = np.zeros(FREQUENCY_CELLS + 1, np.int64)
     table[counts["cell"].to_numpy(np.int64)] = counts["n"]
-    texts = max(table[-1], 1)
-    share = np.minimum((1 + table[:-1]) / (1 + texts), 1)
-    return (1 - np.log(share) / np.log(1 + texts)).astype(np.float32), int(texts)
+    n_texts = int(table[-1])
+    least = 1 + n_texts / FREQUENT
+    full = documents.sparkSession.sparkContext.broadcast(table[:-1] > least)
+
+    def by_shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b in chunks(batch.column(0)):
+                shingles = shingle_counts(batch.column(0).slice(a, b - a))[0]
+                keys, n = np.unique_counts(np.sort(shingles[full.value[_cell(shingles)]]))
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], names=["shingle", "n"])
 
+    found = (texts.mapInArrow(by_shingle, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+             .where(F.col("n") > least).orderBy("shingle").toPandas())
+    share = (found["n"].to_numpy(np.float64) - 1) / max(n_texts, 1)
+    # The last entry is no shingle; it stands for all others.
+    keys = np.append(found["shingle"].to_numpy(np.int64).astype(np.uint64), np.uint64(0xFFFFFFFFFFFFFFFF))
+    return keys, np.append(1 - np.log(share) / np.log(FREQUENT), 2).astype(np.float32)
 
-def weights(shingles: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
+
+def weights(shingles: np.ndarray, counts: np.ndarray, frequent: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """TF-IDF with a logarithmic term frequency."""
-    return (1 + np.log(counts)).astype(np.float32) * idf[_cell(shingles)]
+    keys, rarity = frequent
+    at = np.searchsorted(keys, shingles)
+    return (1 + np.log(counts)).astype(np.float32) * np.where(keys[at] == shingles, rarity[at], np.float32(2))
 
 
-def draws(texts: pa.Array, idf: np.ndarray) -> np.ndarray:
+def draws(texts: pa.Array, frequent: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """The samples of each text, as 32-bit values; a text without words has zeros."""
     shingles, counts, splits = shingle_counts(texts)
     some = np.flatnonzero(np.diff(splits))
     out = np.zeros((len(texts), DRAWS), np.uint32)
     if not len(some):
         return out
-    log_weight = np.log(weights(shingles, counts, idf))
+    log_weight = np.log(weights(shingles, counts, frequent))
     row = (shingles >> np.uint64(20)).astype(np.int64) % POOL
     ident = (shingles ^ (shingles >> np.uint64(24))).astype(np.uint32)
     for k in range(DRAWS):
@@ -120,14 +140,14 @@ def draws(texts: pa.Array, idf: np.ndarray) -> np.ndarray:
     return out
 
 
-def _sketches(documents: DataFrame, idf) -> DataFrame:
+def _sketches(documents: DataFrame, frequent) -> DataFrame:
     """``node, draws, bands`` for each text that has words; a node is a digest of the text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in chunks(batch.column("text")):
                 part = batch.slice(a, b - a)
-                found = draws(part.column("text"), idf.value)
+                found = draws(part.column("text"), frequent.value)
                 part, found = part.filter(pa.array(found.any(axis=1))), found[found.any(axis=1)]
                 bands = np.zeros((len(found), BANDS), np.uint64)
                 for j in range(ROWS):
@@ -155,96 +175,38 @@ def _agreeing(pairs: DataFrame) -> DataFrame:
     return pairs.select("a", "b", "draws_a", "draws_b").mapInArrow(run, "a binary, b binary").distinct()
 
 
-def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    left = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
-    right = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
-
-
-def _links(pairs: DataFrame, texts: DataFrame, idf, similarity: float) -> DataFrame:
-    """Those pairs that surely reach the threshold."""
+def _links(pairs: DataFrame, texts: DataFrame, frequent, similarity: float) -> DataFrame:
+    """Those pairs that reach the threshold."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, stop in chunks(batch.column("text_a")):
                 part = batch.slice(start, stop - start)
-                (s, v, at), (t, w, to) = (_frequencies(part.column(c)) for c in ("text_a", "text_b"))
-                low, other = idf.value[_cell(s)], idf.value[_cell(t)]
-                found = [_decided(*(x[at[i]: at[i + 1]] for x in (s, v, low)), *(x[to[i]: to[i + 1]] for x in (t, w, other)), to[i + 1: i + 2] - to[i], similarity)[0][0]
-                         for i in range(len(part))]
+                (s, v, at), (t, w, to) = (_weighted(part.column(c), frequent.value) for c in ("text_a", "text_b"))
+                found = [_alike(s[at[i]: at[i + 1]], v[at[i]: at[i + 1]], t[to[i]: to[i + 1]], w[to[i]: to[i + 1]], to[i + 1: i + 2] - to[i], similarity)[0] for i in range(len(part))]
                 yield part.select(["a", "b"]).filter(pa.array(found, pa.bool_()))
 
-    return _with_texts(pairs, texts).mapInArrow(run, "a binary, b binary")
+    left = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
+    right = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(run, "a binary, b binary")
 
 
-def _frequencies(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct shingles, their logarithmic term frequency, and where each text starts."""
+def _weighted(texts: pa.Array, frequent: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct shingles, their weights, and where each text starts."""
     shingles, counts, splits = shingle_counts(texts)
-    return shingles, 1 + np.log(counts), splits
-
+    return shingles, weights(shingles, counts, frequent).astype(np.float64), splits
 
-def _decided(mine: np.ndarray, own: np.ndarray, low: np.ndarray, others: np.ndarray, tf: np.ndarray, other_low: np.ndarray,
-             sizes: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """Compare a text with others, which follow each other in ``others`` with these sizes:
-    which surely reach the similarity, and for which the true frequencies decide.
 
-    A pair reaches it if the lesser term frequencies less ``similarity`` times the greater
-    ones, each times the shingle's rarity, sum to 0 or more. Rarity lies between that of
-    the cell and 2.
-    """
+def _alike(mine: np.ndarray, own: np.ndarray, others: np.ndarray, theirs: np.ndarray, sizes: np.ndarray, similarity: float) -> np.ndarray:
+    """Whether a text reaches the similarity with each of the texts that follow each other
+    in ``others`` with these sizes."""
     starts = np.cumsum(sizes) - sizes
     place = np.minimum(np.searchsorted(mine, others), len(mine) - 1)
     hit = mine[place] == others
-    gain = np.minimum(own[place], tf) - similarity * np.maximum(own[place], tf)
-    both = similarity * (own[place] + tf)
-
-    def shared(values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(np.where(hit, values, 0.0), starts)
-
-    most = shared(gain * np.where(gain > 0, 2, other_low) + both * other_low) - similarity * ((own * low).sum() + np.add.reduceat(tf * other_low, starts))
-    least = shared(gain * np.where(gain > 0, other_low, 2) + both * 2) - similarity * 2 * (own.sum() + np.add.reduceat(tf, starts))
-    common = shared(np.ones(len(others)))
-    sure = (common / (len(mine) + sizes - common) >= similarity) | (least >= 0)
-    return sure, ~sure & (most >= 0)
-
-
-def _weighed(pairs: DataFrame, texts: DataFrame, documents: DataFrame, n_texts: int, similarity: float) -> DataFrame:
-    """Those pairs that reach the threshold with true document frequencies."""
-
-    def gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start, stop in chunks(batch.column("text_a")):
-                part = batch.slice(start, stop - start)
-                (s, v, at), (t, w, to) = (_frequencies(part.column(c)) for c in ("text_a", "text_b"))
-                for i in range(len(part)):
-                    mine, others = slice(at[i], at[i + 1]), slice(to[i], to[i + 1])
-                    keys = np.union1d(s[mine], t[others])
-                    one, two = np.zeros(len(keys)), np.zeros(len(keys))
-                    one[np.searchsorted(keys, s[mine])] = v[mine]
-                    two[np.searchsorted(keys, t[others])] = w[others]
-                    nodes = [pa.array([part.column(c)[i].as_py()] * len(keys), pa.binary()) for c in ("a", "b")]
-                    gain = np.minimum(one, two) - similarity * np.maximum(one, two)
-                    yield pa.RecordBatch.from_arrays([*nodes, pa.array(keys.view(np.int64)), pa.array(gain)], names=["a", "b", "shingle", "gain"])
-
-    gained = stored(_with_texts(pairs, texts).mapInArrow(gains, "a binary, b binary, shingle long, gain double"))
-    # A bitmap of fixed size keeps most other shingles out of the count.
-    cell = F.col("shingle") % WANTED_CELLS + 1
-    wanted = np.zeros((WANTED_CELLS // BITMAP, BITMAP // 8), np.uint8)
-    for row in gained.groupBy(F.bitmap_bucket_number(cell).alias("at")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(cell)).alias("bits")).toLocalIterator():
-        wanted[row["at"] - 1] = np.frombuffer(row["bits"], np.uint8)
-    shared = documents.sparkSession.sparkContext.broadcast(wanted.ravel())
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for a, b in chunks(batch.column(0)):
-                shingles = shingle_counts(batch.column(0).slice(a, b - a))[0]
-                at = (shingles % np.uint64(WANTED_CELLS)).astype(np.int64)
-                keys, n = np.unique(shingles[(shared.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], names=["shingle", "n"])
-
-    found = documents.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    rare = 1 - F.log(F.least((1 + F.col("n")) / F.lit(1.0 + n_texts), F.lit(1.0))) / F.lit(float(np.log(1 + n_texts)))
-    return gained.join(found, "shingle").groupBy("a", "b").agg(F.sum(rare * F.col("gain")).alias("gain")).where("gain >= 0").select("a", "b")
+    common = np.add.reduceat(hit.astype(np.int64), starts)
+    shared = np.add.reduceat(np.where(hit, np.minimum(own[place], theirs), 0), starts)
+    either = own.sum() + np.add.reduceat(theirs, starts) - shared
+    return (common >= similarity * (len(mine) + sizes - common)) | (shared >= similarity * either)
 
 
 def near_duplicate_groups(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -270,9 +232,8 @@ def _classes(documents: DataFrame, similarity: float) -> DataFrame:
     """The documents with ``class_id`` and ``_class``, the node that stands for it."""
     named = documents.withColumn("_node", F.unhex(F.md5("text")))
     texts = named.where("text IS NOT NULL").select("doc_id", F.col("_node").alias("node"), "text")
-    table, n_texts = rarity(documents)
-    idf = documents.sparkSession.sparkContext.broadcast(table)
-    members = stored(_sketches(texts, idf))
+    frequent = documents.sparkSession.sparkContext.broadcast(frequent_shingles(documents))
+    members = stored(_sketches(texts, frequent))
     # One row per distinct text stands for its copies.
     chosen = members.groupBy("node").agg(F.min("doc_id").alias("least"), F.first("draws").alias("draws"), F.first("bands").alias("bands"))
     spread = chosen.select("node", F.posexplode("bands").alias("band", "key"))
@@ -286,15 +247,11 @@ def _classes(documents: DataFrame, similarity: float) -> DataFrame:
                         .select(texts["node"], "text").dropDuplicates(["node"]))
     pairs = _agreeing(buckets.where("node != other.node").select(
         F.col("node").alias("a"), F.col("other.node").alias("b"), F.col("draws").alias("draws_a"), F.col("other.draws").alias("draws_b")))
-    links = stored(_links(pairs, candidates, idf, similarity))
+    links = stored(_links(pairs, candidates, frequent, similarity))
     groups = connected_components(links)
-    more = stored(_links_across(buckets.drop("other", "least"), groups, candidates, idf, similarity))
-    if not more.where("sure").isEmpty():
-        links = links.union(more.where("sure").select("a", "b"))
-        groups = connected_components(links)
-    undecided = stored(_apart(more.where("NOT sure").select("a", "b"), groups))
-    if not undecided.isEmpty():
-        groups = connected_components(links.union(_weighed(undecided, candidates, documents, n_texts, similarity)))
+    more = stored(_links_across(buckets.drop("other", "least"), groups, candidates, frequent, similarity))
+    if not more.isEmpty():
+        groups = connected_components(links.union(more))
     ids = texts.groupBy("node").agg(F.min("doc_id").alias("least")).join(groups, "node", "left").withColumn("_class", F.coalesce("component", "node"))
     names = ids.groupBy("_class").agg(F.min("least").alias("class_id"))
     classes = ids.join(names, "_class").select(F.col("node").alias("_node"), "_class", "class_id")
@@ -302,16 +259,8 @@ def _classes(documents: DataFrame, similarity: float) -> DataFrame:
     return named.join(classes, "_node", "left").withColumn("class_id", own).select(*[F.col(f"`{c}`") for c in documents.columns], "class_id", "_class")
 
 
-def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """Those pairs whose ends lie in different components."""
-    for side in ("a", "b"):
-        pairs = pairs.join(groups.select(F.col("node").alias(side), F.col("component").alias(f"in_{side}")), side, "left")
-    return pairs.where(F.coalesce("in_a", "a") != F.coalesce("in_b", "b")).select("a", "b").distinct()
-
-
-def _links_across(buckets: DataFrame, groups: DataFrame, texts: DataFrame, idf, similarity: float) -> DataFrame:
-    """Pairs ``(a, b, sure)`` that join different components inside a bucket, or may do
-    so once the true document frequencies are known.
+def _links_across(buckets: DataFrame, groups: DataFrame, texts: DataFrame, frequent, similarity: float) -> DataFrame:
+    """Pairs ``(a, b)`` that join different components inside a bucket.
 
     A bucket is dealt into blocks of about BLOCK texts, and each pair of blocks is a
     task of its own, so neither a task's memory nor the rows that move grow with the
@@ -332,9 +281,8 @@ def _links_across(buckets: DataFrame, groups: DataFrame, texts: DataFrame, idf,
         block, band = group.column("block").to_numpy(), group.column("band")[0].as_py()
         between = group.column("low")[0].as_py() != group.column("high")[0].as_py()
         labels = np.unique(np.array(component, object), return_inverse=True)[1]
-        shingles, tf, splits = _frequencies(group.column("text").combine_chunks())
-        low = idf.value[_cell(shingles)]
-        found, undecided = [], []
+        shingles, weight, splits = _weighted(group.column("text").combine_chunks(), frequent.value)
+        found = []
         for i in range(len(node) - 1):
             later = np.arange(i + 1, len(node))
             later = later[(labels[later] != labels[i]) & ((block[later] != block[i]) | (not between))]
@@ -344,14 +292,10 @@ def _links_across(buckets: DataFrame, groups: DataFrame, texts: DataFrame, idf,
                 continue
             own = slice(splits[i], splits[i + 1])
             at = np.concatenate([np.arange(splits[j], splits[j + 1]) for j in later])
-            sure, open_ = _decided(shingles[own], tf[own], low[own], shingles[at], tf[at], low[at], np.diff(splits)[later], similarity)
-            undecided += [(i, j) for j in later[open_].tolist()]
-            for j in later[sure].tolist():
+            for j in later[_alike(shingles[own], weight[own], shingles[at], weight[at], np.diff(splits)[later], similarity)].tolist():
                 if labels[j] != labels[i]:
                     found.append((i, j))
                     labels[labels == labels[j]] = labels[i]
-        undecided = [(i, j) for i, j in undecided if labels[i] != labels[j]]
-        a, b = (pa.array([node[pair[side]] for pair in found + undecided], pa.binary()) for side in (0, 1))
-        return pa.table({"a": a, "b": b, "sure": pa.array([True] * len(found) + [False] * len(undecided), pa.bool_())})
+        return pa.table({c: pa.array([node[pair[side]] for pair in found], pa.binary()) for side, c in enumerate(("a", "b"))})
 
-    return dealt.groupBy("band", "key", "low", "high").applyInArrow(run, "a binary, b binary, sure boolean")
+    return dealt.groupBy("band", "key", "low", "high").applyInArrow(run, "a binary, b binary")

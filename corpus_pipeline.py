@@ -33,9 +33,13 @@ def keep_known_languages(spark: SparkSession, documents: DataFrame, folder: str)
 
 
 def remove_repeated_lines(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Drop lines that an earlier document has; ``n_chars`` follows the text."""
-    found = drop_repeated_lines(documents)
-    return found.withColumn("n_chars", F.length("text").cast("long")).select(documents.columns)
+    """Drop lines that an earlier document has; ``n_chars`` follows the text. A document
+    that loses more than three quarters of its characters was a copy with changes, and
+    the rest of it goes too."""
+    whole = F.length(F.coalesce("text", F.lit("")))
+    found = drop_repeated_lines(documents.withColumn("_whole", whole))
+    left = found.where((F.col("n_dropped") == 0) | (4 * F.length("text") >= F.col("_whole")))
+    return left.withColumn("n_chars", F.length("text").cast("long")).select(documents.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:

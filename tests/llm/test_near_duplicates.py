@@ -1,6 +1,12 @@
+import itertools
+import math
+import random
+import re
+from collections import Counter
+
 from closeloop.llm import near_duplicates
 from closeloop.llm.components import connected_components
-from closeloop.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from closeloop.llm.near_duplicates import FREQUENT, WORDS, drop_near_duplicates, near_duplicate_groups
 
 
 def test_groups_link_near_copies_only(documents, prose, monkeypatch):
@@ -42,3 +48,34 @@ def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(50)] + [(100, 100 + i) for i in range(1, 9)] + [(7, 7), (300, 299), (None, 4)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {**{i: 0 for i in range(51)}, **{i: 100 for i in range(100, 109)}, 299: 299, 300: 299}
+
+
+def weighted_jaccard(texts):
+    """Similarities of all pairs with weights from true document frequencies: plain and by TF-IDF."""
+    bags = []
+    for text in texts:
+        words = [w for w in re.split(r"[\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text)) if w]
+        bags.append(Counter(tuple(words[i:i + WORDS]) for i in range(max(1, len(words) - WORDS + 1))))
+    found_in = Counter(s for bag in bags for s in bag)
+    rare = {s: 2 if n - 1 <= len(texts) / FREQUENT else 1 - math.log((n - 1) / len(texts)) / math.log(FREQUENT) for s, n in found_in.items()}
+    for (i, a), (j, b) in itertools.combinations(enumerate({s: (1 + math.log(n)) * rare[s] for s, n in bag.items()} for bag in bags), 2):
+        both = a.keys() & b.keys()
+        shared = sum(min(a[s], b[s]) for s in both)
+        yield i, j, len(both) / len(a.keys() | b.keys()), shared / (sum(a.values()) + sum(b.values()) - shared)
+
+
+def test_classes_equal_all_pairs(documents, prose):
+    texts = []
+    for family in range(25):
+        base = prose(family, 150).split()
+        for copy in range(6):
+            pick = random.Random(family * 10 + copy)
+            texts.append(" ".join(f"new{pick.random()}" if pick.random() < 0.01 * copy else w for w in base) + " all rights of this text are kept by the one who wrote it down")
+    pairs = list(weighted_jaccard(texts))
+    parent = list(range(len(texts)))
+    for i, j, plain, weighted in pairs:
+        if max(plain, weighted) >= 0.8:
+            a, b = parent[i], parent[j]
+            parent = [min(a, b) if p in (a, b) else p for p in parent]
+    found = {r.doc_id: r.class_id for r in near_duplicate_groups(documents(list(enumerate(texts)))).collect()}
+    assert found == dict(enumerate(parent)) and 25 < len(set(parent)) < len(texts)
