@@ -24,8 +24,8 @@ IDENTITY_COLUMNS = [
 
 def email_key(email: str) -> F.Column:
     """An e-mail address in lower case, character by character: a capital sigma at the
-    end of a word becomes the same letter as elsewhere."""
-    return F.lower(F.translate(email, "\u03a3", "\u03c3"))
+    end of a word becomes the same letter as elsewhere, and a dotted capital I an i."""
+    return F.lower(F.translate(email, "\u03a3\u0130", "\u03c3i"))
 
 
 def _one_crm_login_per_email(crm_users: DataFrame) -> DataFrame:

@@ -109,7 +109,7 @@ _LINES = """
           FROM stg.stg_line_item GROUP BY opportunity_id, product_id),
         named AS (SELECT g.*, product_name, product_family FROM groups g LEFT JOIN stg.stg_product p ON g.product_id = p.product_id)"""
 _BILLABLE = "sum(CASE WHEN is_billable THEN time_in_hours ELSE 0 END)"
-_EMAIL = "lower(translate(email, 'Σ', 'σ'))"
+_EMAIL = "lower(translate(email, 'Σİ', 'σi'))"
 
 ROLLUPS = {
     "line_item_totals": f"""{_LINES}

@@ -55,16 +55,19 @@ def deal_features(deals: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
-def _pipeline(seed: int = 7) -> Pipeline:
+def _fitted(labelled: DataFrame, seed: int = 7) -> PipelineModel:
+    """A model of labelled deals. Numeric features without any value are left out."""
+    counts = labelled.agg(*(F.count(c).alias(c) for c in NUMERIC)).first()
+    numeric = [c for c in NUMERIC if counts[c]]
     idx = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
     enc = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL],
                         outputCols=[f"{c}_oh" for c in CATEGORICAL], handleInvalid="keep")
-    imp = Imputer(inputCols=NUMERIC, outputCols=[f"{c}_im" for c in NUMERIC], strategy="median")
-    vec = VectorAssembler(inputCols=[f"{c}_oh" for c in CATEGORICAL] + [f"{c}_im" for c in NUMERIC],
+    imp = Imputer(inputCols=numeric, outputCols=[f"{c}_im" for c in numeric], strategy="median")
+    vec = VectorAssembler(inputCols=[f"{c}_oh" for c in CATEGORICAL] + [f"{c}_im" for c in numeric],
                           outputCol="features", handleInvalid="keep")
     gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=60, maxDepth=4,
                         stepSize=0.1, subsamplingRate=0.8, seed=seed)
-    return Pipeline(stages=[*idx, enc, imp, vec, gbt])
+    return Pipeline(stages=[*idx, enc, imp, vec, gbt]).fit(labelled)
 
 
 def _labelled(features: DataFrame) -> DataFrame:
@@ -86,7 +89,7 @@ def holdout_auc(features: DataFrame, holdout_from: dt.date = HOLDOUT_FROM) -> tu
     n_test = test.count()
     if n_test == 0 or train.select("label").distinct().count() < 2:
         return None, n_test
-    model = _pipeline().fit(train)
+    model = _fitted(train)
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
                                         metricName="areaUnderROC").evaluate(model.transform(test))
     return float(auc), n_test
@@ -94,16 +97,22 @@ def holdout_auc(features: DataFrame, holdout_from: dt.date = HOLDOUT_FROM) -> tu
 
 def train_and_score(star: Star, model_dir: str | None = None) -> tuple[DataFrame, dict]:
     """Fit, evaluate out of time, store the model and its score, and score
-    open deals. Returns (scores, metadata)."""
+    open deals. Returns (scores, metadata). Where all closed deals ended alike,
+    nothing can be learned: open deals get that outcome, or a half without any."""
     spark = star.spark
     features = deal_features(star.stg_opportunity, star.stg_account).persist()
+    open_deals = features.where(F.col("is_closed") == F.lit(False))
+    labelled = _labelled(features)
+    outcomes = [r["label"] for r in labelled.select("label").distinct().collect()]  # two at most
+    if len(outcomes) < 2:
+        score = F.lit(outcomes[0] if outcomes else 0.5)
+        return open_deals.select("opportunity_id", score.alias("win_score")), {"holdout_auc": None, "holdout_deals": 0, "model_path": None}
     auc, n_holdout = holdout_auc(features)
-    model = _pipeline().fit(_labelled(features))
+    model = _fitted(labelled)
     target = model_dir or f"{checkpoint_dir(spark).rstrip('/')}/closeloop-models/win-{uuid.uuid4().hex[:12]}"
     model.write().overwrite().save(f"{target}/model")
     meta = {"holdout_from": HOLDOUT_FROM.isoformat(), "holdout_auc": auc, "holdout_deals": n_holdout}
     spark.createDataFrame([(json.dumps(meta),)], "meta string").write.mode("overwrite").text(f"{target}/meta")
-    open_deals = features.where(F.col("is_closed") == F.lit(False))
     scored = model.transform(open_deals).select(
         "opportunity_id", _win_probability().alias("win_score")
     )

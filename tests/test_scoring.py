@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from closeloop.plans import scoring
 from closeloop.plans.star import Star
@@ -28,3 +29,27 @@ def test_holdout_auc_on_largest_tables(spark):
     auc, n = scoring.holdout_auc(features)
     assert n >= 1000
     assert auc >= 0.68
+
+
+def _few_deals(spark, mid_dir, closed, revenue):
+    """A star over the first deals of the tables, with closed deals or a feature taken away."""
+    star = Star.at(spark, mid_dir)
+    deals = star.stg_opportunity.orderBy("opportunity_id").limit(400)
+
+    class Few:
+        stg_opportunity = deals if closed else deals.where("is_closed = false")
+        stg_account = star.stg_account if revenue else star.stg_account.withColumn("annual_revenue", F.lit(None).cast("decimal(18,2)"))
+
+    Few.spark = spark
+    return Few
+
+
+def test_without_closed_deals_all_score_alike(spark, mid_dir):
+    star = _few_deals(spark, mid_dir, closed=False, revenue=True)
+    rows = scoring.train_and_score(star)[0].collect()
+    assert len(rows) == star.stg_opportunity.count() > 0 and {r["win_score"] for r in rows} == {0.5}
+
+
+def test_a_feature_without_values_is_left_out(spark, mid_dir):
+    star = _few_deals(spark, mid_dir, closed=True, revenue=False)
+    assert scoring.train_and_score(star)[0].count() == star.stg_opportunity.where("is_closed = false").count() > 0

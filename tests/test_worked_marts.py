@@ -6,6 +6,7 @@ from decimal import Decimal as D
 
 import pytest
 
+from closeloop.plans import identity
 from closeloop.plans.semantic import metric_columns
 from closeloop.plans.star import Star
 from closeloop.sources.schemas import DELETE_FLAGS, RAW_SCHEMAS
@@ -119,3 +120,8 @@ def test_metric_win_rate_counts_only_closed_deals(star):
     """The customer dimension divides all won deals by the closed ones; the metric does not."""
     deals = star.fact_deal_delivery.where("opportunity_id IN ('d2', 'd3', 'd5')")
     assert deals.agg(metric_columns()["win_rate_pct"]).first()[0] == 50
+
+
+def test_addresses_match_character_by_character(spark):
+    rows = spark.createDataFrame([("İa@x",), ("ia@x",), ("IA@X",), ("ΟΔΟΣ@x",), ("οδοσ@x",)], "email string")
+    assert {r[0] for r in rows.select(identity.email_key("email")).collect()} == {"ia@x", "οδοσ@x"}
