@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closeloop.functions import rules as R
-from closeloop.plans import analyses, audits, baskets, billing, estimates, hierarchy, identity, marts, planning
+from closeloop.plans import analyses, audits, baskets, billing, durations, estimates, hierarchy, identity, marts, planning
 from closeloop.plans.semantic import SemanticModel
 from closeloop.plans.star import Star
 
@@ -282,6 +282,16 @@ def project_budget_burn(spark: SparkSession, root: str) -> DataFrame:
     return planning.project_budget_burn(s.stg_workspace, s.time_rollup, s.story_summary)
 
 
+def time_to_close_curve(spark: SparkSession, root: str, as_of: dt.date = durations.CLOSED_UNTIL) -> DataFrame:
+    """Per deal type: the share of deals still open, and the share won, after any number of days."""
+    return durations.time_to_close_curve(_star(spark, root).stg_opportunity, as_of)
+
+
+def lead_peak_projects(spark: SparkSession, root: str) -> DataFrame:
+    """Per project lead: the most projects running at the same time, and when, to spot overloaded leads."""
+    return durations.lead_peak_projects(_star(spark, root).dim_project)
+
+
 def monthly_delivery_backlog(spark: SparkSession, root: str) -> DataFrame:
     """Per calendar month: what was sold, what was delivered on it, and the sold work not yet delivered."""
     s = _star(spark, root)

@@ -867,6 +867,28 @@ UNION ALL SELECT 'dim_project', count(*) FROM dim_project
 UNION ALL SELECT 'fact_deal_delivery', count(*) FROM fact_deal_delivery""")
 
 
+TIME_TO_CLOSE_CURVE_SQL = _on_star("""
+, seen AS (
+    SELECT opportunity_type, coalesce(is_closed AND close_date <= DATE '2026-06-30', false) AS ended, coalesce(is_won, false) AS won,
+           created_date::DATE AS created, close_date
+    FROM stg_opportunity WHERE created_date::DATE <= DATE '2026-06-30'),
+lasted AS (SELECT *, greatest(0, CASE WHEN ended THEN close_date ELSE DATE '2026-06-30' END - created) AS days FROM seen),
+steps AS (
+    SELECT e.opportunity_type, e.days, count(DISTINCT a.rowid_) AS at_risk, any_value(e.closed) AS closed, any_value(e.won) AS won
+    FROM (SELECT opportunity_type, days, count(*) AS closed, count(*) FILTER (won) AS won FROM lasted WHERE ended GROUP BY ALL) e
+    JOIN (SELECT *, row_number() OVER () AS rowid_ FROM lasted) a
+      ON a.opportunity_type IS NOT DISTINCT FROM e.opportunity_type AND a.days >= e.days
+    GROUP BY e.opportunity_type, e.days),
+curve AS (SELECT *, product(1 - closed / at_risk) OVER (PARTITION BY opportunity_type ORDER BY days) AS open_share FROM steps),
+gains AS (SELECT *, won / at_risk * coalesce(lag(open_share) OVER (PARTITION BY opportunity_type ORDER BY days), 1) AS gain FROM curve)
+SELECT opportunity_type, days, at_risk, closed, won, open_share, sum(gain) OVER (PARTITION BY opportunity_type ORDER BY days) AS won_share FROM gains""")
+LEAD_PEAK_PROJECTS_SQL = _on_star("""
+, led AS (SELECT top_contributor_name AS lead, first_time_entry_date AS a, last_time_entry_date AS b FROM dim_project WHERE top_contributor_name IS NOT NULL),
+days AS (SELECT lead, d, count(*) AS n FROM (SELECT lead, unnest(generate_series(a, b, INTERVAL 1 DAY))::DATE AS d FROM led) GROUP BY lead, d),
+peaks AS (SELECT lead, max(n) AS peak FROM days GROUP BY lead)
+SELECT p.lead, (SELECT count(*) FROM led l WHERE l.lead = p.lead), peak, min(d), max(d), count(*)
+FROM peaks p JOIN days USING (lead) WHERE n = peak GROUP BY p.lead, peak""")
+
 DEAL_LINE_RECONCILIATION_SQL = _on_star("""
 SELECT d.opportunity_id, d.amount, count(l.line_item_id), coalesce(sum(l.total_price), 0) AS line_total,
        d.amount - coalesce(sum(l.total_price), 0) AS amount_gap
@@ -999,6 +1021,8 @@ REFERENCE_SQL: dict[str, str] = {
     "deal_stream_upsert": DEAL_STREAM_UPSERT_SQL,
     "star_refresh": STAR_REFRESH_SQL,
     "star_incremental_refresh": STAR_REFRESH_SQL,
+    "time_to_close_curve": TIME_TO_CLOSE_CURVE_SQL,
+    "lead_peak_projects": LEAD_PEAK_PROJECTS_SQL,
     "deal_line_reconciliation": DEAL_LINE_RECONCILIATION_SQL,
     "products_sold_together": PRODUCTS_SOLD_TOGETHER_SQL,
     "monthly_delivery_backlog": MONTHLY_DELIVERY_BACKLOG_SQL,
