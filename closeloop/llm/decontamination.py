@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from closeloop.llm.texts import ALNUM_WORDS, chunks, shingle_hashes, word_hashes
+from closeloop.llm.texts import ALNUM_WORDS, chunks, mix, shingle_hashes, word_hashes
 
 WINDOW = 13
 SHINGLE = 3
@@ -33,18 +33,26 @@ def _occurrences(words: np.ndarray, splits: np.ndarray, width: int) -> tuple[np.
 
 
 class _Windows:
-    """All windows of some benchmark items: first word, length and item of each,
-    and for each shingle width the windows that use it."""
+    """All different windows of some benchmark items: first word and length of each, the
+    items that have it, and for each shingle width the windows that use it."""
 
     def __init__(self, items: list[tuple[str | None, str | None]], window: int):
         self.names = [i or "" for i, _ in items]
         self.words, splits = word_hashes(pa.array([t for _, t in items], pa.string()), ALNUM_WORDS)
         sizes = np.diff(splits)
         counts = np.where(sizes >= window, sizes - window + 1, np.minimum(sizes, 1))
-        self.item = np.repeat(np.arange(len(items)), counts)
-        order = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-        self.first = splits[self.item] + order
-        self.length = np.minimum(sizes, window)[self.item]
+        item = np.repeat(np.arange(len(items)), counts)
+        first = splits[item] + np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        length = np.minimum(sizes, window)[item]
+        content = length.astype(np.uint64)
+        for j in range(window):
+            inside = j < length
+            content[inside] = mix(content[inside] ^ self.words[first[inside] + j])
+        # Short answers such as "yes" are one window, however many items consist of them.
+        chosen, group = np.unique(content, return_index=True, return_inverse=True)[1:]
+        self.first, self.length = first[chosen], length[chosen]
+        order = np.argsort(group, kind="stable")
+        self.owners, self.owners_at = item[order], np.searchsorted(group[order], np.arange(len(chosen) + 1))
         self.splits = splits
         self.widths = sorted(set(np.minimum(self.length, SHINGLE).tolist()))
 
@@ -94,16 +102,16 @@ def _shingle_frequency(documents: DataFrame, windows: _Windows) -> dict[int, dic
     return {int(w): dict(zip(own["shingle"].tolist(), own["n"].tolist())) for w, own in found.groupby("width")}
 
 
-def _blocks(benchmark: DataFrame) -> list[list[tuple[str | None, str | None]]]:
-    """The benchmark in blocks of bounded size, read one after the other."""
-    blocks, size = [[]], 0
+def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[str | None, str | None]]]:
+    """The benchmark in blocks of bounded size, of which one is held at a time."""
+    block, size = [], 0
     for row in benchmark.select(F.col("item_id").cast("string"), "text").toLocalIterator():
         size += len(row[1] or "")
-        if size > BLOCK_BYTES:
-            blocks.append([])
-            size = len(row[1] or "")
-        blocks[-1].append(tuple(row))
-    return blocks
+        if size > BLOCK_BYTES and block:
+            yield block
+            block, size = [], len(row[1] or "")
+        block.append(tuple(row))
+    yield block
 
 
 def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -157,13 +165,13 @@ def _mark(part: pa.RecordBatch, windows: _Windows) -> pa.RecordBatch:
             own, first, text = own[same], first[same], text[same]
         np.add.at(cover, first, 1)
         np.add.at(cover, first + windows.length[own], -1)
-        pairs.append(np.stack((text, windows.item[own]), axis=1))
+        pairs.append(np.unique(np.stack((text, own), axis=1), axis=0))
     hits = np.flatnonzero(np.cumsum(cover[:-1]) > 0)
     owner = np.searchsorted(splits, hits, "right") - 1
     positions = np.split(hits - splits[owner], np.searchsorted(owner, np.arange(1, len(part))))
     items: list[set[str]] = [set() for _ in range(len(part))]
-    for text, item in np.unique(np.concatenate(pairs), axis=0).tolist():
-        items[text].add(windows.names[item])
+    for text, own in np.concatenate(pairs).tolist():
+        items[text].update(windows.names[item] for item in windows.owners[windows.owners_at[own]: windows.owners_at[own + 1]])
     if "hit_words" in part.schema.names:  # an earlier block of the benchmark was here
         positions = [np.union1d(p, q) for p, q in zip(positions, part.column("hit_words").to_pylist())]
         items = [s.union(t) for s, t in zip(items, part.column("item_ids").to_pylist())]

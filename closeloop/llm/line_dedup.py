@@ -40,12 +40,12 @@ def drop_repeated_lines(documents: DataFrame, min_chars: int = 10, min_documents
     repeated = (lines.where("h1 IS NOT NULL").groupBy("h1", "h2", "doc").agg(F.lit(1).alias("one")).groupBy("h1", "h2")
                 .agg(F.count("*").alias("n"), F.min("doc").alias("keeper")).where(F.col("n") >= min_documents).drop("n"))
     gone = (lines.where("h1 IS NOT NULL").join(repeated, ["h1", "h2"]).where("doc != keeper")
-            .groupBy("doc", "digest").agg(F.collect_set("at").alias("gone")))
+            .groupBy(F.col("doc").alias("_gone_doc"), F.col("digest").alias("_gone_digest")).agg(F.collect_set("at").alias("_gone")))
     rows = documents.withColumn("_doc", ident).withColumn("_digest", digest)
-    joined = rows.join(gone, (F.col("_doc") == F.col("doc")) & (F.col("_digest") == F.col("digest")), "left")
+    joined = rows.join(gone, (F.col("_doc") == F.col("_gone_doc")) & (F.col("_digest") == F.col("_gone_digest")), "left")
     n_lines = F.size(F.split(text, "\n", -1))
-    left = F.array_except(F.sequence(F.lit(0), n_lines - 1), "gone")
+    left = F.array_except(F.sequence(F.lit(0), n_lines - 1), "_gone")
     # Binding the lines to a variable splits each text once, not once per line.
     rebuilt = F.transform(F.array(F.split(text, "\n", -1)), lambda own: F.array_join(F.transform(left, lambda i: own[i]), "\n"))[0]
-    return joined.select(*[F.when(F.col("gone").isNull(), F.col("text")).otherwise(rebuilt).alias("text") if c == "text" else F.col(f"`{c}`") for c in documents.columns],
-                         n_lines.cast("long").alias("n_lines"), F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias("n_dropped"))
+    return joined.select(*[F.when(F.col("_gone").isNull(), F.col("text")).otherwise(rebuilt).alias("text") if c == "text" else F.col(f"`{c}`") for c in documents.columns],
+                         n_lines.cast("long").alias("n_lines"), F.coalesce(F.size("_gone"), F.lit(0)).cast("long").alias("n_dropped"))

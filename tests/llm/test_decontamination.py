@@ -1,4 +1,5 @@
 import re
+import time
 
 from closeloop.llm import decontamination
 from closeloop.llm.decontamination import find_benchmark_passages
@@ -38,3 +39,11 @@ def test_empty_tables(spark, documents):
     assert find_benchmark_passages(documents([(1, "a")]).where("false"), benchmark).count() == 0
     row = find_benchmark_passages(documents([(1, "some words")]), benchmark.where("false")).first()
     assert (row.n_words, row.hit_words, row.item_ids) == (2, [], [])
+
+
+def test_many_equal_short_items_against_a_long_text(spark, documents):
+    items = [(f"{i:05}", ("yes", "no", "yes no")[i % 3]) for i in range(9000)]
+    started = time.time()
+    (row,) = find_benchmark_passages(documents([(1, "yes well " * 35_000)]), spark.createDataFrame(items, "item_id string, text string")).collect()
+    assert time.time() - started < 60
+    assert row.n_words == 70_000 and len(row.hit_words) == 35_000 and row.item_ids == [i for i, t in items if t == "yes"]

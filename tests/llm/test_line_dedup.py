@@ -35,3 +35,11 @@ def test_threshold_and_empty_table(documents):
     table = documents([(1, "a line of words"), (2, "a line of words"), (3, "another long line")])
     assert drop_repeated_lines(table, min_documents=3).agg({"n_dropped": "sum"}).first()[0] == 0
     assert drop_repeated_lines(table.where("false")).count() == 0
+
+
+def test_columns_with_names_that_the_operator_uses(spark):
+    names = ["doc", "digest", "gone", "doc_at", "at", "key", "keeper", "h1", "n"]
+    rows = [(1, "a shared line\nown", *names), (2, "other\na shared line", *names)]
+    found = drop_repeated_lines(spark.createDataFrame(rows, ["doc_id", "text", *names])).collect()
+    assert {r.doc_id: r.text for r in found} == {1: "a shared line\nown", 2: "other"}
+    assert all(r[name] == name for r in found for name in names)
