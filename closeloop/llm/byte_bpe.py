@@ -37,6 +37,19 @@ LETTER, NUMBER, OTHER, SHORT, LONG, SPACE, BREAK, BLANK = range(8)
 # or another one). BLANK: any other white space. +8: first character of a text.
 FRESH, IN_LETTERS, IN_NUMBERS, IN_OTHERS, IN_BLANKS, LED, TWO_LEFT, ONE_LEFT = range(8)
 WHITE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+# First and last code points of letters and numbers that came with Unicode 16, which
+# older versions of Python don't know.
+NEW_LETTERS = [
+    (0x1C89, 0x1C8A), (0xA7CB, 0xA7CD), (0xA7DA, 0xA7DC), (0x105C0, 0x105F3), (0x10D4A, 0x10D65),
+    (0x10D6F, 0x10D85), (0x10EC2, 0x10EC4), (0x11380, 0x11389), (0x1138B, 0x1138B),
+    (0x1138E, 0x1138E), (0x11390, 0x113B5), (0x113B7, 0x113B7), (0x113D1, 0x113D1),
+    (0x113D3, 0x113D3), (0x11BC0, 0x11BE0), (0x13460, 0x143FA), (0x16100, 0x1611D),
+    (0x16D40, 0x16D6C), (0x18CFF, 0x18CFF), (0x1E5D0, 0x1E5ED), (0x1E5F0, 0x1E5F0),
+]
+NEW_NUMBERS = [
+    (0x10D40, 0x10D49), (0x116D0, 0x116E3), (0x11BF0, 0x11BF9), (0x16130, 0x16139),
+    (0x16D70, 0x16D79), (0x1CCF0, 0x1CCF9), (0x1E5F1, 0x1E5FA),
+]
 CACHE_PIECES = 200_000
 LONG_PIECE = 64
 NO_RANK = np.int32(2**31 - 1)
@@ -82,10 +95,12 @@ def _automaton() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.nda
 
 @functools.cache
 def code_point_classes() -> np.ndarray:
-    """LETTER, NUMBER, OTHER or BLANK for every code point. Characters that this
-    Python's Unicode tables don't know yet are OTHER."""
+    """LETTER, NUMBER, OTHER or BLANK for every code point, by Unicode 16."""
     kinds = {"L": LETTER, "N": NUMBER}
     table = np.array([kinds.get(unicodedata.category(chr(c))[0], OTHER) for c in range(0x110000)], np.uint8)
+    for kind, ranges in ((LETTER, NEW_LETTERS), (NUMBER, NEW_NUMBERS)):
+        for first, last in ranges:
+            table[first : last + 1] = kind
     table[WHITE] = BLANK
     return table
 

@@ -48,6 +48,25 @@ def test_token_counts_equal_the_library(documents, tokenizers, texts):
         assert row.n_tokens == len(library.encode(texts[row.doc_id] or "", add_special_tokens=False).ids)
 
 
+def test_classes_of_all_code_points_equal_the_library():
+    # A character joins a letter, a number or a sign in one pre-token if it is of that class.
+    # Tokens of a first character and one byte show whether they were joined.
+    single = [bytes([b]) for b in range(256)]
+    joined = [first + b for first in (b"a", b"1", b"!") for b in single]
+    library = tiktoken.Encoding("classes", pat_str=PATTERN, special_tokens={},
+                                mergeable_ranks={t: i for i, t in enumerate(single + joined)})
+    classes = byte_bpe.code_point_classes()
+    points = [c for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    for n, (first, kind) in enumerate(((97, byte_bpe.LETTER), (49, byte_bpe.NUMBER), (33, byte_bpe.OTHER)), 1):
+        for at in range(0, len(points), 5000):
+            block = points[at : at + 5000]
+            expected = []
+            for c in block:
+                lead, *rest = chr(c).encode()
+                expected += [256 * n + lead, *rest, 10] if classes[c] == kind else [first, lead, *rest, 10]
+            assert library.encode_ordinary("".join(f"{chr(first)}{chr(c)}\n" for c in block)) == expected
+
+
 def test_empty_tables_and_other_tokenizers(documents, tokenizers):
     none = documents([(1, "a")]).where("false")
     assert byte_bpe.round_trip_digests(none, os.path.join(tokenizers, "byte_bpe_multi_50k.tiktoken")).count() == 0
