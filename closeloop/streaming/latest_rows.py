@@ -2,11 +2,12 @@
 
 Rows of the sync tool may land late, twice, or out of order. For each key
 the row with the largest landing time (``_fivetran_synced``) wins; rows equal
-in key and landing time are copies. Every micro-batch merges its rows into
-the stored latest-row state (a keyed aggregation with ``max_by`` over the
-batch's keys only, so the merge is order-independent: a late, older landing
-never overwrites a newer one), derives its output tables from that state, and commits all of them as
-one version (see :mod:`closeloop.streaming.snapshots`). Spark's checkpoint
+in key and landing time are copies. Every micro-batch looks up the stored rows
+of its own keys and writes the differences as a table of changes: the row that
+no longer counts with sign -1, the one that now does with sign +1. Stored rows
+and derived tables are updated from those changes alone, so a batch writes in
+proportion to what it changes, not to what is stored (see
+:mod:`closeloop.streaming.snapshots`). Spark's checkpoint
 records which source files each batch consumed, so a restart neither loses
 nor re-reads rows, and a replayed batch rewrites its own version.
 """
@@ -22,24 +23,51 @@ from closeloop.sources.schemas import LANDED_AT
 from closeloop.streaming.snapshots import Snapshots, stream_source
 
 STATE = "latest"
+CHANGES = "changes"
+SIGN = "_sign"
+VERSION = "_version"
 
+Update = Callable[[Snapshots, int, DataFrame], None]
 
-def latest_per_key(rows: DataFrame, key: str) -> DataFrame:
-    """One row per key: the one with the largest landing time."""
-    cols = [c for c in rows.columns if c != key]
-    picked = rows.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(LANDED_AT)).alias("_row"))
-    return picked.select(key, *[F.col(f"_row.{c}").alias(c) for c in cols])
+
+def newest_per_key(keys: list[str], order: str) -> Callable[[DataFrame], DataFrame]:
+    """A merge that keeps the row with the largest ``order`` of each key."""
+    def merge(rows: DataFrame) -> DataFrame:
+        row = F.struct(*[c for c in rows.columns if c not in keys])
+        # A struct is never NULL, so rows without a value of ``order`` can win too.
+        picked = rows.groupBy(*keys).agg(F.max_by(row, F.struct(order)).alias("_row"))
+        return picked.select(*keys, "_row.*").select(*rows.columns)
+    return merge
+
+
+def changed_rows(batch: DataFrame, stored: DataFrame | None, key: str) -> DataFrame:
+    """What a batch changes: per key whose winner is new, that row with sign +1
+    and the stored row that it replaces, if any, with sign -1."""
+    rows = batch.withColumn("_stored", F.lit(False))
+    if stored is not None:
+        rows = rows.unionByName(stored.withColumn("_stored", F.lit(True)))
+    row = F.struct(*batch.columns)
+    # Of copies that landed at one time the stored one wins: nothing changes.
+    winner = rows.groupBy(key).agg(
+        F.max_by(F.struct("_stored", row.alias("row")), F.struct(LANDED_AT, "_stored")).alias("_new"),
+        F.max(F.when(F.col("_stored"), row)).alias("_old"),
+    ).where(~F.col("_new._stored"))
+    signed = F.array(F.struct(F.lit(1).alias(SIGN), F.col("_new.row").alias("row")),
+                     F.struct(F.lit(-1).alias(SIGN), F.col("_old").alias("row")))
+    return winner.select(F.explode(signed).alias("_c")).where(F.col("_c.row").isNotNull()).select(
+        f"_c.{SIGN}", "_c.row.*")
 
 
 class LatestRowsSink:
-    """foreachBatch sink: merge a batch into the latest-row state, then
-    rebuild each derived output from the merged state and commit."""
+    """foreachBatch sink: write what a batch changes, update the stored rows and
+    the derived tables from that, and commit all of it as one version."""
 
-    def __init__(self, snapshots: Snapshots, key: str,
-                 outputs: dict[str, Callable[[DataFrame], DataFrame]]):
+    def __init__(self, snapshots: Snapshots, key: str, update: Update):
+        """``update(snapshots, version, changes)`` writes the derived tables."""
         self.snapshots = snapshots
+        self.snapshots.merges[STATE] = newest_per_key([key], LANDED_AT)
         self.key = key
-        self.outputs = outputs
+        self.update = update
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         snaps = self.snapshots
@@ -51,34 +79,20 @@ class LatestRowsSink:
             return  # replay of a batch already applied
         previous = snaps.latest()
         version = 0 if previous is None else previous + 1
-        incoming = latest_per_key(batch, self.key)
-        if previous is None:
-            merged = incoming
-        else:
-            # Only keys in this batch can change. The rest of the stored state
-            # passes through an anti-join on the batch's keys (a broadcast
-            # when the batch is small), so the state itself is never shuffled;
-            # only the stored rows of the batch's keys are merged with it.
-            state = snaps.read(STATE, previous)
-            keys = incoming.select(F.col(self.key).alias("_batch_key"))
-            on = F.col(self.key) == F.col("_batch_key")
-            untouched = state.join(keys, on, "left_anti")
-            touched = state.join(keys, on, "left_semi").unionByName(incoming)
-            merged = untouched.unionByName(latest_per_key(touched, self.key))
-        snaps.write(STATE, version, merged)
-        state = snaps.read(STATE, version)
-        for output, build in self.outputs.items():
-            snaps.write(output, version, build(state))
+        stored = None if previous is None else snaps.read(STATE, previous, keys=batch.select(self.key))
+        snaps.write(CHANGES, version, changed_rows(batch, stored, self.key))
+        changes = snaps.read(CHANGES, version)
+        snaps.write(STATE, version, changes.where(F.col(SIGN) == 1).drop(SIGN))
+        self.update(snaps, version, changes)
         snaps.commit(version, name)
 
 
 def run_latest_rows_stream(
-    spark: SparkSession,
+    snapshots: Snapshots,
     source_path: str,
     schema,
     key: str,
-    outputs: dict[str, Callable[[DataFrame], DataFrame]],
-    state_root: str,
+    update: Update,
     checkpoint_location: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
@@ -86,16 +100,15 @@ def run_latest_rows_stream(
 ) -> Snapshots:
     """Run (or resume) the stream until every file present has been read.
 
-    ``state_root`` holds the committed state and outputs; reading them after
+    ``snapshots`` holds the committed state and derived tables; reading them after
     the run gives the tables as of the last committed batch."""
-    snapshots = Snapshots(spark, state_root)
-    source = stream_source(spark, source_path, schema, max_files_per_trigger)
+    source = stream_source(snapshots.spark, source_path, schema, max_files_per_trigger)
     if columns is not None:
-        source = source.select(*columns)  # the state keeps only what outputs use
+        source = source.select(*columns)  # the state keeps only what derived tables use
     writer = (
-        source.writeStream.foreachBatch(LatestRowsSink(snapshots, key, outputs))
+        source.writeStream.foreachBatch(LatestRowsSink(snapshots, key, update))
         .option("checkpointLocation", checkpoint_location)
-        .queryName(f"latest_rows_{key}_{abs(hash(state_root)) % 10**8}")
+        .queryName(f"latest_rows_{key}_{abs(hash(snapshots.root)) % 10**8}")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     query = writer.start()

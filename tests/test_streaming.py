@@ -3,6 +3,7 @@ old days, and a restart after a stop neither loses nor double counts."""
 
 import datetime as dt
 import os
+import random
 import tempfile
 import time
 
@@ -12,7 +13,7 @@ import pytest
 from closeloop.sources.schemas import RAW_SCHEMAS
 from closeloop.streaming import time_entries
 from closeloop.streaming.latest_rows import LatestRowsSink
-from closeloop.streaming.snapshots import Snapshots
+from closeloop.streaming.snapshots import live_parts
 from closeloop.plans.reference_sql import TIME_ENTRY_STREAM_TOTALS_SQL, WORKSPACE_DAILY_HOURS_STREAM_SQL
 from oracle import diff, duck
 
@@ -68,14 +69,14 @@ def test_latest_landing_wins_and_restart_is_exact(spark):
 
 def test_replayed_batch_is_applied_once(spark):
     base = tempfile.mkdtemp(prefix="closeloop-test-replay-")
-    snaps = Snapshots(spark, base)
-    sink = LatestRowsSink(snaps, "id", {"totals": time_entries.workspace_totals})
+    snaps = time_entries.TimeSnapshots(spark, base)
+    sink = LatestRowsSink(snaps, "id", time_entries.update_totals)
     batch = spark.createDataFrame([_entry(1, 5, dt.date(2024, 1, 1), 60, dt.datetime(2024, 1, 2))], SCHEMA)
     sink(batch, 0)
     sink(batch, 0)  # the same micro-batch replayed after a failure
     later = spark.createDataFrame([_entry(2, 5, dt.date(2024, 1, 1), 30, dt.datetime(2024, 1, 3))], SCHEMA)
     sink(later, 1)
-    (row,) = snaps.read("totals").collect()
+    (row,) = snaps.read(time_entries.TOTALS).collect()
     assert row["entries"] == 2 and row["total_minutes"] == 90
 
 
@@ -110,3 +111,27 @@ def test_new_checkpoint_folder_loses_nothing(spark):
     snaps = time_entries.run_time_entry_stream(spark, src, f"{base}/state", f"{base}/second", max_files_per_trigger=1)
     (row,) = snaps.read(time_entries.TOTALS).collect()
     assert (row["entries"], row["total_minutes"]) == (2, 90)
+
+
+def test_many_batches_equal_one_and_write_only_changes(spark):
+    base, pick = tempfile.mkdtemp(prefix="closeloop-test-batches-"), random.Random(3)
+    days = [dt.date(2024, 2, 1), dt.date(2024, 2, 2), None]
+    rows = [_entry(pick.choice([*range(12), None]), pick.choice([1, 2, None]), pick.choice(days),
+                   pick.choice([30, 45, None]), dt.datetime(2024, 3, 1) + dt.timedelta(minutes=n), pick.random() < 0.3,
+                   pick.choice([True, False, None]), pick.choice([1, 2, None]), pick.choice([9900, None]))
+            for n in range(42)]
+    pick.shuffle(rows)  # landings arrive in any order
+    whole, parts = (time_entries.TimeSnapshots(spark, f"{base}/{name}") for name in ("whole", "parts"))
+    LatestRowsSink(whole, "id", time_entries.update_totals)(spark.createDataFrame(rows, SCHEMA), 0)
+    sink = LatestRowsSink(parts, "id", time_entries.update_totals)
+    for n in range(7):
+        sink(spark.createDataFrame(rows[n * 6 : n * 6 + 6], SCHEMA), n)
+    for table in (time_entries.TOTALS, time_entries.DAILY):
+        assert not diff(parts.read(table).collect(), whole.read(table).collect())
+    sink(spark.createDataFrame(rows[:6], SCHEMA), 7)  # delivered again: nothing changes
+    assert parts.read("changes", 7).count() == 0
+    assert not diff(parts.read(time_entries.TOTALS).collect(), whole.read(time_entries.TOTALS).collect())
+
+
+def test_live_parts_cover_each_batch_once():
+    assert live_parts(0) == [0] and live_parts(12) == [12, 11, 7] and live_parts(15) == [15]
