@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closeloop.functions import rules as R
-from closeloop.plans import analyses, audits, baskets, billing, durations, estimates, hierarchy, identity, marts, planning
+from closeloop.plans import analyses, audits, baskets, billing, durations, estimates, hierarchy, identity, marts, planning, shifts
 from closeloop.plans.semantic import SemanticModel
 from closeloop.plans.star import Star
 
@@ -292,6 +292,17 @@ def lead_peak_projects(spark: SparkSession, root: str) -> DataFrame:
     return durations.lead_peak_projects(_star(spark, root).dim_project)
 
 
+def margin_change_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Per quarter and customer: how hours, the mix of customers and the margin per hour changed the delivery margin."""
+    s = _star(spark, root)
+    return shifts.margin_change_drivers(s.stg_time_entry, s.stg_workspace, s.stg_opportunity)
+
+
+def billability_shifts(spark: SparkSession, root: str, penalty: float = shifts.RUN_PENALTY) -> DataFrame:
+    """Per project: the weeks between which its billable share of hours moved to a new level."""
+    return shifts.billability_shifts(_star(spark, root).time_entry_measures, penalty)
+
+
 def monthly_delivery_backlog(spark: SparkSession, root: str) -> DataFrame:
     """Per calendar month: what was sold, what was delivered on it, and the sold work not yet delivered."""
     s = _star(spark, root)
