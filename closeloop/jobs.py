@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closeloop.functions import rules as R
-from closeloop.plans import analyses, audits, baskets, billing, durations, estimates, hierarchy, identity, marts, planning, shifts
+from closeloop.plans import analyses, audits, baskets, billing, durations, estimates, hierarchy, identity, marts, metric_cube as cubes, planning, shifts
 from closeloop.plans.semantic import SemanticModel
 from closeloop.plans.star import Star
 
@@ -358,6 +358,11 @@ def metric_totals(spark: SparkSession, root: str, as_of: AsOf = None) -> DataFra
     return SemanticModel(_star(spark, root, as_of)).metric_totals()
 
 
+def metric_cube(spark: SparkSession, root: str, as_of: AsOf = None, path: str | None = None) -> DataFrame:
+    """The twelve named metrics for every combination of four common dimensions, stored so that dashboards need not read the fact."""
+    return cubes.all_groupings(cubes.store_cube(spark, _star(spark, root, as_of).fact_deal_delivery, path))
+
+
 def metrics_by_time_dimension(spark: SparkSession, root: str, as_of: AsOf = None,
                               time_field: str = "deal_close_date") -> DataFrame:
     """The twelve named metrics per value of one date or timestamp field."""

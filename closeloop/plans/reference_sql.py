@@ -618,6 +618,13 @@ _METRICS = """
 
 METRIC_TOTALS_SQL = _on_star(f"SELECT {_METRICS} FROM fact_deal_delivery")
 
+_CUBE = ("fiscal_year", "opportunity_type", "industry", "deal_delivery_status")
+
+METRIC_CUBE_SQL = _on_star(f"""
+SELECT concat_ws(',', {", ".join(f"CASE WHEN grouping({d}) = 0 THEN '{d}' END" for d in _CUBE)}) AS grouped_by,
+       {", ".join(_CUBE)}, {_METRICS}
+FROM fact_deal_delivery GROUP BY CUBE ({", ".join(_CUBE)})""")
+
 METRICS_BY_TIME_DIMENSION_SQL = _on_star(
     f"SELECT CAST(deal_close_date AS DATE) AS period, {_METRICS} FROM fact_deal_delivery GROUP BY 1"
 )
@@ -1021,6 +1028,7 @@ REFERENCE_SQL: dict[str, str] = {
     "deal_stream_upsert": DEAL_STREAM_UPSERT_SQL,
     "star_refresh": STAR_REFRESH_SQL,
     "star_incremental_refresh": STAR_REFRESH_SQL,
+    "metric_cube": METRIC_CUBE_SQL,
     "time_to_close_curve": TIME_TO_CLOSE_CURVE_SQL,
     "lead_peak_projects": LEAD_PEAK_PROJECTS_SQL,
     "deal_line_reconciliation": DEAL_LINE_RECONCILIATION_SQL,
