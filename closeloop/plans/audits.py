@@ -7,7 +7,7 @@ driver, and each per-table result is one partially aggregated row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closeloop.functions.numeric import count_where
@@ -23,38 +23,41 @@ def _union_all(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
+def row_fingerprint(df: DataFrame) -> list[Column]:
+    """Two 64-bit hashes of a whole row, which stand for it in comparisons.
+
+    Hashing skips NULLs, so which columns are NULL is hashed too: a value that moves
+    to a NULL column beside it makes another row."""
+    row = [F.col(c) for c in df.columns] + [F.col(c).isNull() for c in df.columns]
+    return [F.xxhash64(F.lit(seed), *row).alias(f"_row{seed}") for seed in (1, 2)]
+
+
 def source_key_audit(raw: RawTables, tables: tuple[str, ...] = RAW_TABLES) -> DataFrame:
     """Per raw table: rows, distinct and NULL ids, repeated ids, exact copies
-    and soft-delete flag counts."""
+    and soft-delete flag counts.
+
+    Each table is read once. Its rows are shuffled as id, flag and a 128-bit
+    fingerprint, so their width does not matter. Copies are told by id and fingerprint."""
     parts = []
     for name in tables:
         df = raw.table(name)
-        flag = DELETE_FLAGS[name]
-        # Counts per id need only the id and the flag. Whole rows are compared for
-        # ids that repeat or are NULL; identical rows share their id.
-        flagged = F.col(flag) if flag else F.lit(False)
-        per_id = df.groupBy("id").agg(
-            F.count(F.lit(1)).alias("_n"), count_where(flagged).alias("_deleted"), count_where(flagged.isNull()).alias("_unflagged"))
+        flag = F.col(DELETE_FLAGS[name]) if DELETE_FLAGS[name] else F.lit(False)
         n = F.col("_n")
-        counts = per_id.agg(
-            F.sum(n).alias("row_count"), F.count("id").alias("distinct_ids"),
-            F.sum(F.when(F.col("id").isNull(), n)).alias("null_ids"), F.lit(0).cast("bigint").alias("exact_copy_rows"),
-            F.sum("_deleted").alias("deleted_rows"), F.sum("_unflagged").alias("null_flag_rows"))
-        repeated = per_id.where(n > 1).select("id")
-        suspects = df.join(repeated, "id", "left_semi").select(df.columns).unionByName(df.where(F.col("id").isNull()))
-        copies = (suspects.groupBy(*[F.col(c) for c in df.columns]).agg((F.count(F.lit(1)) - 1).alias("_more"))
-                  .agg(F.sum("_more").alias("exact_copy_rows")))
-        both = counts.unionByName(copies, allowMissingColumns=True)
-        stats = both.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts.columns])
-        parts.append(stats.select(
-            F.lit(name).alias("table_name"),
-            *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-              for c in ("row_count", "distinct_ids", "null_ids")],
-            (F.coalesce(F.col("row_count"), F.lit(0)) - F.coalesce(F.col("null_ids"), F.lit(0))
-             - F.col("distinct_ids")).cast("bigint").alias("repeated_id_rows"),
-            *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-              for c in ("exact_copy_rows", "deleted_rows", "null_flag_rows")],
-        ))
+        different = (df.select("id", flag.alias("_flag"), *row_fingerprint(df))
+                     .groupBy("id", "_flag", "_row1", "_row2").agg(F.count(F.lit(1)).alias("_n")))
+        per_id = different.groupBy("id").agg(
+            F.sum(n).alias("_n"), F.sum(n - 1).alias("_copies"),
+            F.sum(F.when(F.col("_flag"), n)).alias("_deleted"), F.sum(F.when(F.col("_flag").isNull(), n)).alias("_unflagged"))
+        no_id = F.col("id").isNull()
+
+        def total(column: Column) -> Column:
+            return F.coalesce(F.sum(column), F.lit(0)).cast("bigint")
+
+        parts.append(per_id.agg(
+            total(n).alias("row_count"), F.count("id").alias("distinct_ids"), total(F.when(no_id, n)).alias("null_ids"),
+            total(F.when(~no_id, n - 1)).alias("repeated_id_rows"), total(F.col("_copies")).alias("exact_copy_rows"),
+            total(F.col("_deleted")).alias("deleted_rows"), total(F.col("_unflagged")).alias("null_flag_rows"),
+        ).select(F.lit(name).alias("table_name"), "*"))
     return _union_all(parts)
 
 
