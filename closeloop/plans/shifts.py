@@ -8,10 +8,12 @@ from fractions import Fraction
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 RUN_PENALTY = 5.0
+BLOCK_WEEKS = 1 << 15  # weeks weighed at once, so that they stay in the processor's cache
 EFFECTS = ["margin_before", "margin_after", "volume_effect", "mix_effect", "rate_effect"]
 
 
@@ -79,48 +81,74 @@ def margin_change_drivers(time_entry: DataFrame, workspace: DataFrame, opportuni
     return customers.join(everyone, "quarter").mapInPandas(_effects_of_rows, schema)
 
 
-def level_runs(hours: np.ndarray, billable: np.ndarray, penalty: float = RUN_PENALTY) -> list[tuple[int, int]]:
-    """The cheapest cut of consecutive weeks into runs, as first and last positions.
+def run_starts(hours: np.ndarray, billable: np.ndarray, projects: np.ndarray, penalty: float = RUN_PENALTY) -> np.ndarray:
+    """The weeks that start a run in the cheapest cut of each project's weeks.
 
+    The projects' weeks stand end to end; ``projects`` has each one's first position.
     A run costs the penalty plus its weeks' squared distances from the run's billable
     share, weighted by hours. The best cut of the first n weeks extends the best cut of
-    fewer by one run, so all cuts are weighed in n squared steps."""
-    share = billable / hours
+    fewer by one run, so all cuts are weighed in n squared steps. Each step is taken for
+    many projects of similar length at once."""
+    lengths = np.diff(projects, append=len(hours))
     # Distances don't change when all shares move; around the mean, rounding errors stay small.
-    share = share - billable.sum() / hours.sum()
-    w, wx, wxx = (np.concatenate(([0.0], np.cumsum(v))) for v in (hours, hours * share, hours * share**2))
-    best, cut = np.zeros(len(hours) + 1), np.zeros(len(hours) + 1, int)
-    for end in range(1, len(hours) + 1):
-        spread = wxx[end] - wxx[:end] - (wx[end] - wx[:end]) ** 2 / (w[end] - w[:end])
-        costs = best[:end] + penalty + np.maximum(spread, 0)
-        cut[end] = costs.argmin()
-        best[end] = costs[cut[end]]
-    runs, end = [], len(hours)
-    while end:
-        runs.append((int(cut[end]), end - 1))
-        end = cut[end]
-    return runs[::-1]
+    means = np.add.reduceat(billable, projects) / np.add.reduceat(hours, projects)
+    starts = np.zeros(len(hours), bool)
+    longest_first = np.argsort(-lengths, kind="stable")
+    while len(longest_first):
+        n = lengths[longest_first[0]]
+        some, longest_first = np.split(longest_first, [max(1, BLOCK_WEEKS // n)])
+        # Shorter projects repeat their last week; cuts after their end are not looked at.
+        at = projects[some] + np.minimum(np.arange(n)[:, None], lengths[some] - 1)
+        h = hours[at]
+        share = billable[at] / h - means[some]
+        w, wx, wxx = (np.concatenate((np.zeros((1, len(some))), np.cumsum(v, axis=0))) for v in (h, h * share, h * share**2))
+        best, cut = np.zeros((n + 1, len(some))), np.zeros((n + 1, len(some)), int)
+        for end in range(1, n + 1):
+            spread = wxx[end] - wxx[:end] - (wx[end] - wx[:end]) ** 2 / (w[end] - w[:end])
+            costs = best[:end] + penalty + np.maximum(spread, 0)
+            cut[end], best[end] = costs.argmin(axis=0), costs.min(axis=0)
+        left, end = np.arange(len(some)), lengths[some]
+        while len(left):
+            end = cut[end, left]
+            starts[projects[some[left]] + end] = True
+            left, end = left[end > 0], end[end > 0]
+    return np.flatnonzero(starts)
+
+
+def level_runs(hours: np.ndarray, billable: np.ndarray, penalty: float = RUN_PENALTY) -> list[tuple[int, int]]:
+    """The cheapest cut of one project's weeks into runs, as first and last positions."""
+    first = run_starts(hours, billable, np.array([0]), penalty).tolist()
+    return [(a, b - 1) for a, b in zip(first, [*first[1:], len(hours)])]
 
 
 def billability_shifts(time_entry: DataFrame, penalty: float = RUN_PENALTY) -> DataFrame:
     """Per project, the runs of weeks between shifts of its billable share.
 
-    Entries are summed by week first, so a project reaches its task as one row per
+    Entries are summed by week first, so a project reaches its task as one item per
     calendar week, however many entries it has. Entries without a date belong to no week."""
     minutes = F.col("minutes")
     weeks = (time_entry.where(F.col("date_performed").isNotNull())
              .groupBy("workspace_id", F.date_trunc("week", "date_performed").cast("date").alias("week"))
              .agg(F.sum(minutes).alias("minutes"), F.coalesce(F.sum(F.when(F.col("is_billable"), minutes)), F.lit(0)).alias("billable"))
              .where("minutes > 0"))
-
-    def runs(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("week", ignore_index=True)
-        found = level_runs(rows["minutes"].to_numpy(float) / 60, rows["billable"].to_numpy(float) / 60, penalty)
-        sums = [(rows["minutes"][a : b + 1].sum(), rows["billable"][a : b + 1].sum()) for a, b in found]
-        return pd.DataFrame({
-            "workspace_id": rows["workspace_id"].iloc[[a for a, _ in found]].array,
-            "first_week": [rows["week"][a] for a, _ in found], "last_week": [rows["week"][b] for _, b in found],
-            "hours": [m / 60 for m, _ in sums], "billable_share": [b / m for m, b in sums]})
-
-    return weeks.groupBy("workspace_id").applyInPandas(
+    projects = weeks.groupBy("workspace_id").agg(F.sort_array(F.collect_list(F.struct("week", "minutes", "billable"))).alias("weeks"))
+
+    def runs(batches):
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            lists = batch.column("weeks")
+            week, total, billed = lists.flatten().flatten()
+            total, billed = total.to_numpy(), billed.to_numpy()
+            lengths = lists.value_lengths().to_numpy()
+            projects = np.cumsum(lengths) - lengths
+            first = run_starts(total / 60, billed / 60, projects, penalty)
+            minutes, billable = np.add.reduceat(total, first), np.add.reduceat(billed, first)
+            yield pa.RecordBatch.from_arrays([
+                batch.column("workspace_id").take(pa.array(np.searchsorted(projects, first, side="right") - 1)),
+                week.take(pa.array(first)), week.take(pa.array(np.append(first[1:], len(total)) - 1)),
+                pa.array(minutes / 60), pa.array(billable / minutes)],
+                ["workspace_id", "first_week", "last_week", "hours", "billable_share"])
+
+    return projects.mapInArrow(
         runs, "workspace_id bigint, first_week date, last_week date, hours double, billable_share double")

@@ -71,6 +71,32 @@ def test_runs_are_the_cheapest_cut(seed):
     assert _cost(hours, billable, [a for a, _ in runs[1:]]) == pytest.approx(least, rel=1e-9)
 
 
+def test_projects_are_cut_together_as_they_are_alone():
+    # Made-up projects of 1 to 300 weeks, more than one block of them.
+    pick = np.random.default_rng(5)
+    lengths = np.append(pick.integers(1, 60, 1500), [300, 1, 299])
+    projects = np.cumsum(lengths) - lengths
+    hours = pick.uniform(1, 80, lengths.sum())
+    billable = hours * np.clip(np.repeat(pick.choice([0, 0.5, 1], len(hours) // 7 + 1), 7)[: len(hours)] + pick.normal(0, 0.1, len(hours)), 0, 1)
+    together = shifts.run_starts(hours, billable, projects)
+    alone = [a + p for p, n in zip(projects, lengths) for a, _ in shifts.level_runs(hours[p : p + n], billable[p : p + n])]
+    assert together.tolist() == alone and len(alone) > 2 * len(projects)
+
+
+def test_python_is_called_for_many_projects_at_once(spark, monkeypatch):
+    # Made-up entries of 3000 projects with one week each. Calls are counted in the tasks.
+    calls, found = spark.sparkContext.accumulator(0), shifts.run_starts
+
+    def counted(*args):
+        calls.add(1)
+        return found(*args)
+
+    monkeypatch.setattr(shifts, "run_starts", counted)
+    table = spark.range(3000).selectExpr("id AS workspace_id", "DATE'2024-01-01' AS date_performed", "true AS is_billable", "60L AS minutes")
+    assert shifts.billability_shifts(table).count() == 3000
+    assert 0 < calls.value <= 100
+
+
 def test_every_week_lies_in_one_run(spark, odd_dir):
     weeks = duck(odd_dir).sql("""
         SELECT workspace_id, date_trunc('week', date_performed)::DATE, sum(time_in_minutes) / 60
